@@ -45,7 +45,7 @@ def _norm_value(v):
             if v.tzinfo is not None:
                 v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
             return v
-        return v
+        return dt.datetime(v.year, v.month, v.day)
     return v
 
 

@@ -48,3 +48,16 @@ def not_in(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
     if non_null < total:
         return left.limit(0)
     return anti
+
+
+def combine_single_rows(*frames: DataFrame) -> DataFrame:
+    """Put the columns of several one-row aggregates side by side.
+
+    Each frame gets a constant key and the frames are equi-joined on it, so
+    the plan never contains a cartesian product.
+    """
+    key = "__one"
+    out = frames[0].withColumn(key, F.lit(1))
+    for f in frames[1:]:
+        out = out.join(f.withColumn(key, F.lit(1)), key, "inner")
+    return out.drop(key)

@@ -53,11 +53,18 @@ def not_in(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
 def combine_single_rows(*frames: DataFrame) -> DataFrame:
     """Put the columns of several one-row aggregates side by side.
 
-    Each frame gets a constant key and the frames are equi-joined on it, so
-    the plan never contains a cartesian product.
+    Each frame is padded with typed NULLs for the other frames' columns, the
+    frames are unioned, and one global aggregate keeps the non-NULL value of
+    every column: no join, so no cartesian or nested-loop step in the plan.
     """
-    key = "__one"
-    out = frames[0].withColumn(key, F.lit(1))
-    for f in frames[1:]:
-        out = out.join(f.withColumn(key, F.lit(1)), key, "inner")
-    return out.drop(key)
+    types = {}
+    for f in frames:
+        for field in f.schema.fields:
+            types[field.name] = field.dataType
+    names = list(types)
+    padded = [f.select(*[F.col(n) if n in f.columns else F.lit(None).cast(types[n]).alias(n)
+                         for n in names]) for f in frames]
+    union = padded[0]
+    for p in padded[1:]:
+        union = union.unionByName(p)
+    return union.agg(*[F.max(n).alias(n) for n in names])

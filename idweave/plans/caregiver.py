@@ -18,7 +18,8 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from idweave.functions.columns import (PRIMARY_CAREGIVER, eligible, id_prefix,
@@ -154,14 +155,27 @@ def run_caregiver(store: TableStore, events: DataFrame, owners: DataFrame,
     bid = batch_id(JOB, chosen, head["snapshot"])
     if store.has_batch(bid):
         return "already applied"
-    source, elig, collapsed = source_for_files(events, files, owners, as_of)
-    target = store.current(CAREGIVER_STAGING_SCHEMA)
-    table = upsert(target, source, "EDIPI")
-    listing_time = landing.newest_time(landing.folder_files(manifest, FOLDER))
-    store.commit(table.select(*STAGING_COLUMNS), JOB, bid, run_date=run_date,
-                 modification_time=listing_time, number_of_files=len(chosen),
-                 upsert_rows=elig.count(), deduped_upsert_rows=collapsed.count(),
-                 stop_before_ledger=stop_before_ledger)
+    batch = landing.rows_of_files(events, files)
+    observed = Observation("caregiver_run")
+    elig = eligible_primary_events(batch, as_of).observe(
+        observed, F.count(F.lit(1)).alias("upsert_rows"))
+    # The collapsed events and the merge source are small next to the raw
+    # batch; keep them for the validation, the counters and the write, which
+    # would otherwise recompute the batch each time.
+    collapsed = collapse_newest_events(elig).persist(StorageLevel.MEMORY_AND_DISK)
+    source = upsert_source(collapsed, owners).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        deduped = collapsed.count()
+        target = store.current(CAREGIVER_STAGING_SCHEMA)
+        table = upsert(target, source, "EDIPI")
+        listing_time = landing.newest_time(landing.folder_files(manifest, FOLDER))
+        store.commit(table.select(*STAGING_COLUMNS), JOB, bid, run_date=run_date,
+                     modification_time=listing_time, number_of_files=len(chosen),
+                     upsert_rows=observed.get["upsert_rows"], deduped_upsert_rows=deduped,
+                     stop_before_ledger=stop_before_ledger)
+    finally:
+        source.unpersist()
+        collapsed.unpersist()
     return "upserted"
 
 

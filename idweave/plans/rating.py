@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -98,6 +99,14 @@ def apply_update(target: DataFrame, updates: DataFrame, crosswalk: DataFrame,
     return upsert(target.select(*STAGING_COLUMNS), source, "edipi")
 
 
+def _persisted_update(target: DataFrame, updates: DataFrame, crosswalk: DataFrame,
+                      batch_time):
+    """The upserted table with its merge source kept for validation and write."""
+    source = (update_source(updates, crosswalk, batch_time).select(*STAGING_COLUMNS)
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    return upsert(target.select(*STAGING_COLUMNS), source, "edipi"), source
+
+
 def run_rating(store: TableStore, updates: DataFrame, crosswalk: DataFrame,
                seed: DataFrame | None = None, flags: DataFrame | None = None,
                run_date: _dt.date | None = None, batch_time=UPDATE_TIME,
@@ -119,9 +128,13 @@ def run_rating(store: TableStore, updates: DataFrame, crosswalk: DataFrame,
     bid = batch_id(JOB, files, store._head()["snapshot"])
     if store.has_batch(bid):
         return "already applied"
-    table = apply_update(store.current(RATING_STAGING_SCHEMA), updates, crosswalk, batch_time)
-    store.commit(table, JOB, bid, run_date=run_date, number_of_files=len(files),
-                 stop_before_ledger=stop_before_ledger)
+    table, source = _persisted_update(store.current(RATING_STAGING_SCHEMA), updates,
+                                      crosswalk, batch_time)
+    try:
+        store.commit(table, JOB, bid, run_date=run_date, number_of_files=len(files),
+                     stop_before_ledger=stop_before_ledger)
+    finally:
+        source.unpersist()
     return "updated"
 
 

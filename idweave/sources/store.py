@@ -43,12 +43,16 @@ LEDGER_SCHEMA = StructType([
 ])
 
 
+_LEDGER_READ_SCHEMA = StructType(LEDGER_SCHEMA.fields + [StructField("seq", LongType(), True)])
+
+
 class TableStore:
     """One maintained table and its run ledger."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._cache = None
 
     @property
     def ledger_dir(self) -> str:
@@ -61,29 +65,36 @@ class TableStore:
     def ledger(self) -> DataFrame | None:
         """All committed ledger rows with their ``seq``, or None if none yet."""
         try:
-            df = self.spark.read.parquet(self.ledger_dir)
+            df = self.spark.read.schema(_LEDGER_READ_SCHEMA).parquet(self.ledger_dir)
         except AnalysisException:
             return None
         return df.select(*[F.col(f.name).cast(f.dataType) for f in LEDGER_SCHEMA.fields],
                          F.col("seq").cast("long"))
 
+    def _entries(self) -> list:
+        """The ledger as driver-side rows (run metadata: one row per run).
+
+        Read once and kept until the next commit, so the bookkeeping of a
+        run costs one small read instead of one job per question.
+        """
+        if self._cache is None:
+            ledger = self.ledger()
+            self._cache = [] if ledger is None else ledger.collect()
+        return self._cache
+
     def _head(self):
-        ledger = self.ledger()
-        if ledger is None:
+        rows = [r for r in self._entries() if r["snapshot"] is not None]
+        if not rows:
             return None
-        return (ledger.where(F.col("snapshot").isNotNull())
-                .orderBy(F.col("seq").desc()).select("seq", "snapshot").first())
+        return max(rows, key=lambda r: r["seq"])
 
     def exists(self) -> bool:
         """Whether a snapshot has been committed."""
         return self._head() is not None
 
     def next_seq(self) -> int:
-        ledger = self.ledger()
-        if ledger is None:
-            return 0
-        top = ledger.agg(F.max("seq")).first()[0]
-        return 0 if top is None else int(top) + 1
+        rows = self._entries()
+        return 0 if not rows else max(r["seq"] for r in rows) + 1
 
     def current(self, schema: StructType | None = None) -> DataFrame:
         """The table as of the newest ledger row."""
@@ -96,14 +107,12 @@ class TableStore:
         return reader.parquet(head["snapshot"])
 
     def has_batch(self, batch_id: str) -> bool:
-        ledger = self.ledger()
-        if ledger is None:
-            return False
-        return ledger.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+        return any(r["batch_id"] == batch_id for r in self._entries())
 
     def _write_ledger(self, seq: int, rows: DataFrame) -> None:
         rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in LEDGER_SCHEMA.fields])
         rows.coalesce(1).write.mode("errorifexists").parquet(f"{self.ledger_dir}/seq={seq:010d}")
+        self._cache = None
 
     def adopt(self, snapshot_path: str | None, history: DataFrame | None = None,
               snapshot: DataFrame | None = None) -> None:
@@ -162,10 +171,9 @@ class TableStore:
 
     def watermark(self, job: str):
         """Greatest recorded ``modification_time`` of a job, or None."""
-        ledger = self.ledger()
-        if ledger is None:
-            return None
-        return ledger.where(F.col("job") == job).agg(F.max("modification_time")).first()[0]
+        times = [r["modification_time"] for r in self._entries()
+                 if r["job"] == job and r["modification_time"] is not None]
+        return max(times) if times else None
 
 
 class RunInterrupted(RuntimeError):

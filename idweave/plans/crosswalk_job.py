@@ -20,7 +20,9 @@ import hashlib
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from idweave.functions.columns import CROSSWALK_SOURCES
 from idweave.plans import identity
+from idweave.plans.quality import check_source_dimension
 from idweave.session import shared_folder
 from idweave.sources import landing
 from idweave.sources.schemas import CROSSWALK_SCHEMA
@@ -46,14 +48,20 @@ def _base_snapshot(store: TableStore) -> str:
 
 def run_crosswalk(store: TableStore, links: DataFrame, institutions: DataFrame,
                   manifest: DataFrame, run_date: _dt.date | None = None,
-                  stop_before_ledger: bool = False) -> str:
+                  stop_before_ledger: bool = False, validate_sources: bool = True) -> str:
     """Rebuild or update the crosswalk in ``store``; return the mode used.
 
+    With ``validate_sources`` the job first stops (``SourceDimensionError``)
+    when an in-scope source has a NULL code or shares its exact code with
+    another in-scope source, either of which would corrupt the slot pivot.
+
     ``links`` are link-log rows carrying ``source_file``; the manifest says
     which files exist and when they arrived.  Returns ``"rebuild"``,
     ``"update"``, ``"no new files"`` or ``"already applied"``.
     """
     run_date = run_date or _dt.date.today()
+    if validate_sources:
+        check_source_dimension(institutions, CROSSWALK_SOURCES)
     files = landing.folder_files(manifest, LINK_FOLDER)
     newest = landing.newest_time(files)
     if not store.exists():

@@ -210,3 +210,19 @@ def test_extract_needs_a_bound(spark):
     assert extract_since(df, "2023-12-01 00:00:00").count() == 1
     assert extract_since(df.withColumn("SDP_Event_Created_Timestamp", F.lit(None).cast("timestamp")),
                          "2023-12-01 00:00:00").count() == 0
+
+
+def test_crosswalk_job_stops_on_a_broken_source_dimension(spark):
+    from idweave.plans.crosswalk_job import run_crosswalk
+    from idweave.plans.quality import SourceDimensionError
+    from idweave.session import new_work_folder
+    from idweave.sources.store import TableStore
+
+    broken = spark.createDataFrame([(5667, "200DOD"), (6061, None), (6722, "200DOD")],
+                                   "MVIInstitutionSID bigint, InstitutionCode string")
+    manifest = spark.createDataFrame([("file1", "link_log", 1, 1)],
+                                     "path string, folder string, modificationTime bigint, size bigint")
+    store = TableStore(spark, new_work_folder(spark, "test-broken"))
+    with pytest.raises(SourceDimensionError):
+        run_crosswalk(store, links_df(spark, LINK_ROWS), broken, manifest)
+    assert not store.exists()

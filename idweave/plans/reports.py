@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from idweave.functions.columns import CROSSWALK_SOURCES, id_prefix, is_live_link, month_start
+from idweave.operators.sequence import transition_counts
 from idweave.plans.identity import INGESTED, LINK, LOCAL_ID, PERSON, SOURCE, VERSION_TIME
 
 
@@ -68,7 +69,10 @@ def status_transitions(events: DataFrame) -> DataFrame:
     """Counts of consecutive status pairs within each caregiver case.
 
     A case is (caregiver, veteran) by their short ids; rows are ordered by
-    creation time, last modification, record id and status.
+    creation time, last modification, record id and status.  The pairs are
+    formed on range partitions of the sorted rows (see
+    :func:`~idweave.operators.sequence.transition_counts`), so one case with
+    many events is spread over many tasks.
     """
     rows = (events.distinct()
             .where(F.col("CreatedDate").isNotNull() & F.col("Caregiver_ICN__c").isNotNull()
@@ -76,14 +80,11 @@ def status_transitions(events: DataFrame) -> DataFrame:
             .select(id_prefix("Caregiver_ICN__c").alias("__cg"),
                     id_prefix("Veteran_ICN__c").alias("__vet"),
                     "CreatedDate", "LastModifiedDate", "Id", "Caregiver_Status__c"))
-    order = Window.partitionBy("__cg", "__vet").orderBy(
-        F.col("CreatedDate").asc(), F.col("LastModifiedDate").asc_nulls_first(),
-        F.col("Id").asc_nulls_first(), F.col("Caregiver_Status__c").asc_nulls_first())
-    pairs = rows.select(F.lag("Caregiver_Status__c").over(order).alias("from_status"),
-                        F.col("Caregiver_Status__c").alias("to_status"),
-                        F.row_number().over(order).alias("__pos"))
-    return (pairs.where(F.col("__pos") > 1).groupBy("from_status", "to_status")
-            .agg(F.count(F.lit(1)).alias("pairs")))
+    counts = transition_counts(rows, ["__cg", "__vet"],
+                               ["CreatedDate", "LastModifiedDate", "Id", "Caregiver_Status__c"],
+                               "Caregiver_Status__c")
+    return counts.select(F.col("from_value").alias("from_status"),
+                         F.col("to_value").alias("to_status"), "pairs")
 
 
 def changed_since(links: DataFrame, since) -> DataFrame:

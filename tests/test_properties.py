@@ -127,3 +127,27 @@ def test_connected_components_match_union_find(spark, seed):
     got = {r["node"]: r["component"] for r in
            connected_components(spark.createDataFrame(edges, "src string, dst string")).collect()}
     assert got == brute_components(edges)
+
+
+@pytest.mark.parametrize("partitions", [1, 5, 16])
+def test_transition_counts_match_sorted_scan_with_a_hot_group(spark, partitions):
+    from collections import Counter
+
+    from idweave.operators.sequence import transition_counts
+
+    rnd = random.Random(partitions)
+    statuses = ["A", "B", "C", None]
+    # One group holds most rows, so it must be split across range partitions.
+    rows = [("hot" if rnd.random() < 0.7 else f"g{rnd.randrange(20)}", i, rnd.choice(statuses))
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, t int, s string")
+    got = {(r[0], r[1]): r[2] for r in
+           transition_counts(df, ["g"], ["t"], "s", partitions=partitions).collect()}
+    expected = Counter()
+    by_group = {}
+    for g, t, s in sorted(rows, key=lambda r: (r[0], r[1])):
+        by_group.setdefault(g, []).append(s)
+    for seq in by_group.values():
+        for a, b in zip(seq, seq[1:]):
+            expected[(a, b)] += 1
+    assert got == dict(expected)

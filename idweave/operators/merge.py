@@ -74,20 +74,18 @@ def upsert(target: DataFrame, source: DataFrame, key: str,
     if check:
         check_merge_cardinality(target, source, key)
     k = F.col(key)
-    src_keys = source.where(k.isNotNull()).select(key).distinct()
-    # Target rows no source row touches: NULL keys pass straight through.
-    kept = target.where(k.isNull()).unionByName(
-        target.where(k.isNotNull()).join(src_keys, key, "left_anti"))
-    # Each matched source row appears once per target row it replaces.
-    tgt_counts = (target.where(k.isNotNull()).groupBy(key)
-                  .agg(F.count(F.lit(1)).alias("__copies")))
-    matched_or_new = (source.where(k.isNotNull())
-                      .join(tgt_counts, key, "left")
-                      .withColumn("__copies", F.coalesce("__copies", F.lit(1)))
-                      .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
-                      .select(*target.columns))
-    inserted_null = source.where(k.isNull())
-    return kept.unionByName(matched_or_new).unionByName(inserted_null)
+    tgt = target.where(k.isNotNull())
+    src = source.where(k.isNotNull())
+    src_keys = src.select(key).distinct()
+    tgt_keys = tgt.select(key).distinct()
+    # Target rows no source row touches; NULL keys pass straight through.
+    kept = target.where(k.isNull()).unionByName(tgt.join(src_keys, key, "left_anti"))
+    # Each replaced target row becomes its source row: joining the target's
+    # keys (one row per target row) keeps the output spread like the target,
+    # so a key repeated on many target rows is split by adaptive execution.
+    replaced = tgt.select(key).join(src, key, "inner").select(*target.columns)
+    inserted = src.join(tgt_keys, key, "left_anti").unionByName(source.where(k.isNull()))
+    return kept.unionByName(replaced).unionByName(inserted)
 
 
 def upsert_counters(target: DataFrame, source: DataFrame, key: str) -> DataFrame:

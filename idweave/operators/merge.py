@@ -131,8 +131,9 @@ def merge_slots(wide: DataFrame, links: DataFrame, person: str,
     only its slot: every link with a non-NULL person sets that slot (to its
     value, even NULL) on every row of the person, and a person without a row
     gets exactly one new row carrying all of its slots.  A link with a NULL
-    person adds a row of its own.  The links must hold at most one row per
-    (person, code).
+    person adds a row of its own.  Columns outside ``slot_codes`` keep their
+    values and are NULL on inserted rows.  The links must hold at most one
+    row per (person, code).
 
     The slots are gathered per person with one aggregation, wrapping each
     value in a struct so that "link with NULL value" differs from "no link";
@@ -146,18 +147,19 @@ def merge_slots(wide: DataFrame, links: DataFrame, person: str,
                   .agg(*[F.max(F.when(F.col(code) == codes[s],
                                       F.struct(F.col(value).alias("v"))))
                          .alias(f"__{s}") for s in slots]))
+    other_cols = [c for c in wide.columns if c not in (person, *slots)]
+    types = dict((f.name, f.dataType) for f in wide.schema.fields)
     w = wide.alias("w")
     p = per_person.alias("p")
     joined = w.join(p, F.col(f"w.{person}") == F.col(f"p.{person}"), "full")
     merged = joined.select(
         F.coalesce(F.col(f"w.{person}"), F.col(f"p.{person}")).alias(person),
         *[F.when(F.col(f"p.__{s}").isNotNull(), F.col(f"p.__{s}.v"))
-          .otherwise(F.col(f"w.{s}")).alias(s) for s in slots])
+          .otherwise(F.col(f"w.{s}")).alias(s) for s in slots],
+        *[F.col(f"w.{c}").alias(c) for c in other_cols])
     orphans = in_scope.where(F.col(person).isNull()).select(
         F.col(person),
-        *[F.when(F.col(code) == codes[s], F.col(value)).cast("string").alias(s)
-          for s in slots])
-    other_cols = [c for c in wide.columns if c not in (person, *slots)]
-    if other_cols:
-        raise ValueError(f"wide table has columns outside the slots: {other_cols}")
+        *[F.when(F.col(code) == codes[s], F.col(value)).cast(types[s]).alias(s)
+          for s in slots],
+        *[F.lit(None).cast(types[c]).alias(c) for c in other_cols])
     return merged.unionByName(orphans).select(*wide.columns)

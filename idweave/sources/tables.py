@@ -52,6 +52,7 @@ def read_csv_typed(spark: SparkSession, paths, schema, header: bool = False) ->
     return (spark.read.schema(schema)
             .option("header", str(header).lower())
             .option("mode", "PERMISSIVE")
+            .option("recursiveFileLookup", "true")
             .csv(list(paths) if not isinstance(paths, str) else paths))
 
 

@@ -8,9 +8,9 @@ import pytest
 
 from compare import assert_same_rows
 from idweave.operators.merge import MergeConflictError
-from idweave.queries import caregiver, identity, rating, reports, sql_names, sql_text
+from idweave.queries import caregiver, identity, operators, rating, reports, sql_names, sql_text
 
-MODULES = (identity, caregiver, rating, reports)
+MODULES = (identity, caregiver, rating, reports, operators)
 
 
 def query_function(name):

@@ -107,3 +107,17 @@ def rating_flags_edipi_resolution(spark: SparkSession, tables_dir: str) -> DataF
 def rating_extract_since(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rating rows created or updated at or after the extract bound."""
     return extract_since(_t(spark, tables_dir, T.RATING_STAGING), ts_lit(EXTRACT_SINCE))
+
+
+def rating_flags_identity_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Link flag rows without a resolvable participant id to persons.
+
+    A model is trained on the rows whose participant id does resolve; see
+    :mod:`idweave.plans.matching`.
+    """
+    from idweave.plans.matching import identity_match
+
+    links, _ = identity_match(_t(spark, tables_dir, T.RATING_FLAGS),
+                              _t(spark, tables_dir, T.CROSSWALK),
+                              _t(spark, tables_dir, T.RATING_UPDATES))
+    return links

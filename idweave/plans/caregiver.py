@@ -16,6 +16,8 @@ the table, so an older event in a later file replaces a newer row.
 
 from __future__ import annotations
 
+import logging
+
 import datetime as _dt
 
 from pyspark import StorageLevel
@@ -31,6 +33,7 @@ from idweave.sources import landing
 from idweave.sources.schemas import CAREGIVER_STAGING_SCHEMA
 from idweave.sources.store import TableStore
 
+LOG = logging.getLogger(__name__)
 JOB = "caregiver_status"
 FOLDER = "caregiver"
 NAME_RULE = "csv"
@@ -140,6 +143,10 @@ def run_caregiver(store: TableStore, events: DataFrame, owners: DataFrame,
     from idweave.plans.crosswalk_job import batch_id
 
     run_date = run_date or _dt.date.today()
+    left_over = store.unfinished()
+    if left_over:
+        LOG.warning("caregiver status: %d snapshot(s) of an unfinished run are ignored: %s",
+                    len(left_over), left_over)
     if not store.exists():
         if seed is None:
             raise ValueError("the status table does not exist; a seed extract is required")

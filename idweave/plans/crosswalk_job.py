@@ -14,6 +14,8 @@ first in :func:`crosswalk_ledger`.
 
 from __future__ import annotations
 
+import logging
+
 import datetime as _dt
 import hashlib
 
@@ -28,6 +30,7 @@ from idweave.sources import landing
 from idweave.sources.schemas import CROSSWALK_SCHEMA
 from idweave.sources.store import TableStore
 
+LOG = logging.getLogger(__name__)
 JOB = "crosswalk"
 LINK_FOLDER = "link_log"
 
@@ -62,6 +65,10 @@ def run_crosswalk(store: TableStore, links: DataFrame, institutions: DataFrame,
     run_date = run_date or _dt.date.today()
     if validate_sources:
         check_source_dimension(institutions, CROSSWALK_SOURCES)
+    left_over = store.unfinished()
+    if left_over:
+        LOG.warning("crosswalk: %d snapshot(s) of an unfinished run are ignored: %s",
+                    len(left_over), left_over)
     files = landing.folder_files(manifest, LINK_FOLDER)
     newest = landing.newest_time(files)
     if not store.exists():

@@ -157,6 +157,22 @@ class TableStore:
         self._write_ledger(seq, self.spark.createDataFrame(row, LEDGER_SCHEMA))
         return path
 
+    def unfinished(self) -> list[str]:
+        """Snapshots written by a run that stopped before its ledger row.
+
+        They are never read (no ledger row names them); a restarted run
+        writes its own snapshot and commits normally.
+        """
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.snapshots_dir)
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return []
+        named = {r["snapshot"].rstrip("/").rsplit("/", 1)[-1]
+                 for r in self._entries() if r["snapshot"]}
+        found = [st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()]
+        return sorted(f"{self.snapshots_dir}/{n}" for n in found if n not in named)
+
     def job_ledger(self, job: str, key: str) -> DataFrame:
         """The job's ledger rows where a later row replaces earlier ones of its key.
 

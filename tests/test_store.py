@@ -36,6 +36,7 @@ def test_stop_before_ledger_then_restart_equals_one_run(spark, sf001):
                                     stop_before_ledger=True)
     # Readers still see the adopted table: the orphan snapshot has no ledger row.
     assert rows(stopped.current(CROSSWALK_SCHEMA)) == rows(T.read_table(spark, sf001, T.CROSSWALK))
+    assert len(stopped.unfinished()) == 1 and not clean.unfinished()
     assert crosswalk_job.run_crosswalk(*crosswalk_args(spark, sf001, stopped), run_date=RUN) == "update"
     assert rows(stopped.current(CROSSWALK_SCHEMA)) == rows(clean.current(CROSSWALK_SCHEMA))
     # A restart after a finished run changes nothing.

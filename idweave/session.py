@@ -43,6 +43,43 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
     return spark
 
 
+def cluster_conf(total_cores: int, input_bytes: int,
+                 target_partition_bytes: int = 256 * 1024 * 1024,
+                 max_shuffle_partitions: int = 100_000) -> dict[str, str]:
+    """Settings for a cluster run sized from the cores and the input volume.
+
+    * Scan splits and post-shuffle partitions aim at ``target_partition_bytes``
+      so a task's share fits executor memory; the initial shuffle width is
+      at least two waves of tasks and grows with the input up to a ceiling,
+      and adaptive execution coalesces what turns out small.
+    * Skewed join partitions (five times the median and above the target
+      size) are split at run time.
+    * Broadcast joins are left to run-time statistics with a fixed ceiling;
+      no plan broadcasts an unchecked side.
+    * Streaming state uses the RocksDB provider, so per-key state (hourly
+      person counts, seen record ids) lives on local disk instead of the
+      executor heap.
+    """
+    # Shuffles carry a fraction of the scanned bytes (pruned columns, partial
+    # aggregates), so one partition per four target sizes of input, within
+    # two task waves and a ceiling that keeps map-output tracking small.
+    partitions = min(max(2 * total_cores, -(-int(input_bytes) // (4 * target_partition_bytes))),
+                     max_shuffle_partitions)
+    return {
+        **DEFAULT_CONF,
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(16 * 1024 * 1024),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder for snapshots, ledgers and checkpoints.
 

@@ -75,12 +75,18 @@ def date_lit(value) -> Column:
 
 
 def ts_lit(value) -> Column:
-    """A UTC timestamp literal from ``datetime``, ISO text or a Column."""
+    """A timestamp literal from ``datetime``, ISO text or a Column.
+
+    Text and naive datetimes are read as UTC whatever the session time zone,
+    since every time in the feeds is a UTC instant.
+    """
     if isinstance(value, Column):
         return value
     if isinstance(value, _dt.datetime):
+        if value.tzinfo is not None:
+            value = value.astimezone(_dt.timezone.utc).replace(tzinfo=None)
         value = value.strftime("%Y-%m-%d %H:%M:%S.%f")
-    return F.to_timestamp(F.lit(str(value)))
+    return F.lit(f"{value}+00:00").cast("timestamp")
 
 
 def int_id(c) -> Column:

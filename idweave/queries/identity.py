@@ -7,6 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from idweave.functions.columns import ts_lit
 from idweave.plans import crosswalk_job, identity
 from idweave.session import new_work_folder
 from idweave.sources import tables as T
@@ -122,7 +123,7 @@ def crosswalk_coverage_summary(spark: SparkSession, tables_dir: str) -> DataFram
 def crosswalk_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild from only the link rows loaded up to a past moment."""
     links = _links(spark, tables_dir).where(
-        F.col(identity.INGESTED) <= F.to_timestamp(F.lit(AS_OF)))
+        F.col(identity.INGESTED) <= ts_lit(AS_OF))
     return identity.crosswalk_rebuild(links, _inst(spark, tables_dir))
 
 
@@ -131,7 +132,7 @@ def crosswalk_changes_since(spark: SparkSession, tables_dir: str) -> DataFrame:
     links = _links(spark, tables_dir)
     inst = _inst(spark, tables_dir)
     before = identity.crosswalk_rebuild(
-        links.where(F.col(identity.INGESTED) < F.to_timestamp(F.lit(CHANGED_SINCE))), inst)
+        links.where(F.col(identity.INGESTED) < ts_lit(CHANGED_SINCE)), inst)
     after = identity.crosswalk_rebuild(links, inst)
     return identity.changes_between(before, after)
 

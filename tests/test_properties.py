@@ -80,7 +80,7 @@ def test_fused_slot_merge_equals_one_merge_per_slot(spark):
 
 
 def _single_slot(spark, wide, links, slot):
-    """One slot's merge written directly with the upsert rules, as a reference."""
+    """One slot's merge restated row by row from the upsert rules."""
     rows = [tuple(r) for r in wide.collect()]
     cols = wide.columns
     idx = cols.index(slot)

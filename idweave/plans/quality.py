@@ -114,6 +114,20 @@ def rating_update_rules(updates: DataFrame):
     ]
 
 
+def split_spool(updates: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write the spool's failing rows (with reasons) and its passing rows.
+
+    Returns (quarantine, clean spool), both read back from ``folder``.
+    """
+    rules = rating_update_rules(updates)
+    quarantine = write_quarantine(
+        failed_rules(updates, rules, ["PTCPNT_ID", "DSBL_DTR_DT", "CMBNED_DEGREE_DSBLTY",
+                                      "source_file"]), f"{folder}/quarantine")
+    clean = passing_rows(updates, rules)
+    clean.write.mode("errorifexists").parquet(f"{folder}/clean")
+    return quarantine, updates.sparkSession.read.parquet(f"{folder}/clean")
+
+
 def rating_updates_validation(updates: DataFrame) -> DataFrame:
     return failed_rules(updates, rating_update_rules(updates),
                         ["PTCPNT_ID", "DSBL_DTR_DT", "CMBNED_DEGREE_DSBLTY", "source_file"])

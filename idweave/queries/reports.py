@@ -83,9 +83,14 @@ def rating_flags_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rating_updates_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine spool rows the rating update cannot use reliably."""
-    failing = quality.rating_updates_validation(_t(spark, tables_dir, T.RATING_UPDATES))
-    return _quarantined(spark, failing, "quarantine-rating-updates")
+    """Quarantine spool rows the rating update cannot use reliably.
+
+    The rows that pass every rule are written alongside as the clean spool
+    an update can read (``quality.split_spool``).
+    """
+    folder = new_work_folder(spark, "rating-spool")
+    quarantine, _ = quality.split_spool(_t(spark, tables_dir, T.RATING_UPDATES), folder)
+    return quarantine
 
 
 def duplicate_link_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -226,3 +226,20 @@ def test_crosswalk_job_stops_on_a_broken_source_dimension(spark):
     with pytest.raises(SourceDimensionError):
         run_crosswalk(store, links_df(spark, LINK_ROWS), broken, manifest)
     assert not store.exists()
+
+
+def test_spool_split_keeps_every_row_once(spark, sf001):
+    from compare import duckdb_result
+    from idweave.plans.quality import split_spool
+    from idweave.session import new_work_folder
+    from idweave.sources import tables as T
+
+    spool = T.read_table(spark, sf001, T.RATING_UPDATES)
+    _, clean = split_spool(spool, new_work_folder(spark, "test-spool"))
+    passing = duckdb_result("""
+        SELECT count(*) AS n FROM rating_updates
+        WHERE PTCPNT_ID IS NOT NULL AND DSBL_DTR_DT BETWEEN 19000101 AND 20991231
+          AND try_strptime(DSBL_DTR_DT::VARCHAR, '%Y%m%d') IS NOT NULL
+          AND (CMBNED_DEGREE_DSBLTY IS NULL OR CMBNED_DEGREE_DSBLTY BETWEEN 0 AND 100)""",
+                            sf001)["n"][0]
+    assert clean.count() == passing

@@ -113,7 +113,7 @@ def run_rating(store: TableStore, updates: DataFrame, crosswalk: DataFrame,
                stop_before_ledger: bool = False) -> str:
     """Seed the table only when absent, then apply one spool batch.
 
-    A batch already in the ledger (same files on the same base) is skipped.
+    A spool whose files are already in the ledger is skipped.
     """
     from idweave.plans.crosswalk_job import batch_id
 
@@ -123,9 +123,11 @@ def run_rating(store: TableStore, updates: DataFrame, crosswalk: DataFrame,
             raise ValueError("the rating table does not exist; seed and flags are required")
         store.commit(seed_load(seed, crosswalk, flags).select(*STAGING_COLUMNS),
                      "rating_seed", "seed", run_date=run_date)
+    # The batch is named by its spool files alone: applying the same spool
+    # again would insert its NULL-key rows a second time, so it is skipped.
     files = [(r[0], 0) for r in updates.select("source_file").distinct()
              .orderBy("source_file").collect()]
-    bid = batch_id(JOB, files, store._head()["snapshot"])
+    bid = batch_id(JOB, files, "")
     if store.has_batch(bid):
         return "already applied"
     table, source = _persisted_update(store.current(RATING_STAGING_SCHEMA), updates,

@@ -13,18 +13,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def keep_greatest(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Rows whose ``order`` equals the greatest non-NULL ``order`` of their key.
 
@@ -71,3 +63,26 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str], name: str = "count") -> D
 def collapse_duplicates(df: DataFrame, name: str = "count") -> DataFrame:
     """One row per distinct whole row, with its multiplicity."""
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(name))
+
+
+def rank_newest(df: DataFrame, keys: Sequence[str], order: str, name: str = "rank") -> DataFrame:
+    """Each row with its rank, newest ``order`` first within its key.
+
+    Ties share a rank and NULL times rank last, as
+    ``rank() OVER (PARTITION BY keys ORDER BY order DESC NULLS LAST)``.  The
+    window runs over one row per distinct (key, time) with its row count,
+    which partial aggregation builds before the shuffle, so repeated
+    versions never travel; the rank is 1 plus the rows of the key with a
+    later time.  Ranks join back to the rows on the key and time.
+    """
+    keys = list(keys)
+    per_time = df.groupBy(*keys, order).agg(F.count(F.lit(1)).alias("__c"))
+    earlier = (Window.partitionBy(*keys).orderBy(F.col(order).desc_nulls_last())
+               .rowsBetween(Window.unboundedPreceding, -1))
+    ranks = per_time.select(
+        *[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)], F.col(order).alias("__t"),
+        (F.lit(1) + F.coalesce(F.sum("__c").over(earlier), F.lit(0))).cast("bigint").alias(name))
+    cond = df[order].eqNullSafe(ranks["__t"])
+    for i, k in enumerate(keys):
+        cond = cond & df[k].eqNullSafe(ranks[f"__k{i}"])
+    return df.join(ranks, cond, "inner").select(*[df[c] for c in df.columns], ranks[name])

@@ -18,7 +18,7 @@ from idweave.functions.columns import (CROSSWALK_SOURCES, DEFENSE_SOURCE, eligib
 from idweave.operators.joins import broadcast_if_small, not_in
 from idweave.operators.merge import merge_slots
 from idweave.operators.versions import (collapse_duplicates, duplicate_keys,
-                                        keep_greatest, keep_untied_greatest)
+                                        keep_greatest, keep_untied_greatest, rank_newest)
 from idweave.plans import cohort, identity, owners
 from idweave.session import new_work_folder
 from idweave.sources import landing
@@ -267,10 +267,9 @@ def distinct_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def window_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each link version with its rank, newest first within its link (ties share)."""
-    links = _t(spark, tables_dir, T.LINK_LOG)
-    w = Window.partitionBy(*identity.LINK).orderBy(F.col(identity.VERSION_TIME).desc_nulls_last())
-    return links.select(*identity.LINK, identity.VERSION_TIME, "OpCode",
-                        F.rank().over(w).cast("bigint").alias("rank"))
+    links = _t(spark, tables_dir, T.LINK_LOG).select(*identity.LINK, identity.VERSION_TIME,
+                                                      "OpCode")
+    return rank_newest(links, identity.LINK, identity.VERSION_TIME)
 
 
 def latest_with_ties(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -88,19 +88,32 @@ def labelled_rows(flags: DataFrame, crosswalk: DataFrame) -> DataFrame:
     return rows.join(known, rows["__own"] == known["__pid"], "left_semi").select("row_key")
 
 
-def fit(train: DataFrame, max_iter: int = 50):
+def fit(train: DataFrame, max_iter: int = 50) -> tuple[list[float], float]:
+    """Train the logistic regression; return its coefficients and intercept.
+
+    Only these few numbers leave the training job: scoring is then a plain
+    column expression, which runs inside generated code and carries no model
+    object into the tasks.
+    """
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter,
                                regParam=0.01)
-    return Pipeline(stages=[assembler, model]).fit(train)
+    fitted = Pipeline(stages=[assembler, model]).fit(train).stages[-1]
+    return [float(c) for c in fitted.coefficients.toArray()], float(fitted.intercept)
 
 
-def best_matches(model, cands: DataFrame) -> DataFrame:
-    """Per flag row, the candidate with the highest match probability."""
-    from pyspark.ml.functions import vector_to_array
+def match_probability(weights: tuple[list[float], float]) -> F.Column:
+    """The logistic model's probability of a match, as a column expression."""
+    coefficients, intercept = weights
+    margin = F.lit(intercept)
+    for name, w in zip(FEATURES, coefficients):
+        margin = margin + F.lit(w) * F.col(name)
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
 
-    scored = model.transform(cands).withColumn(
-        "match_probability", vector_to_array("probability")[1])
+
+def best_matches(weights, cands: DataFrame) -> DataFrame:
+    """Per flag row, the candidate with the highest match probability."""
+    scored = cands.withColumn("match_probability", match_probability(weights))
     return keep_greatest(scored, ["row_key"], "match_probability")
 
 
@@ -117,14 +130,14 @@ def identity_match(flags: DataFrame, crosswalk: DataFrame, spool: DataFrame,
     labelled = labelled_rows(flags, crosswalk)
     held, kept = labelled.randomSplit([holdout, 1 - holdout], seed)
     train = cands.join(kept, "row_key", "left_semi").where(F.col("label").isNotNull())
-    model = fit(train)
-    held_best = best_matches(model, cands.join(held, "row_key", "left_semi"))
+    weights = fit(train)
+    held_best = best_matches(weights, cands.join(held, "row_key", "left_semi"))
     evaluation = held_best.agg(F.avg("label").alias("acc")).first()
     accuracy = evaluation["acc"] if evaluation else None
     keys = flags.withColumn("row_key", _row_key(flags))
     targets = keys.join(labelled, "row_key", "left_anti")
-    best = best_matches(model, cands.join(targets.select("row_key").distinct(), "row_key",
-                                          "left_semi"))
+    best = best_matches(weights, cands.join(targets.select("row_key").distinct(), "row_key",
+                                            "left_semi"))
     # Candidates tied at the top: the least person id is kept.
     chosen = best.groupBy("row_key").agg(F.min(F.struct(
         "cand_person", "cand_participant_id", "match_probability")).alias("b")).select(

@@ -64,6 +64,8 @@ class TableStore:
 
     def ledger(self) -> DataFrame | None:
         """All committed ledger rows with their ``seq``, or None if none yet."""
+        if not self._exists(self.ledger_dir):
+            return None
         try:
             df = self.spark.read.schema(_LEDGER_READ_SCHEMA).parquet(self.ledger_dir)
         except AnalysisException:
@@ -71,6 +73,11 @@ class TableStore:
         return df.select(*[F.col(f.name).cast(f.dataType) for f in LEDGER_SCHEMA.fields],
                          F.col("seq").cast("long"))
 
+    def _exists(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return bool(p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
     def _entries(self) -> list:
         """The ledger as driver-side rows (run metadata: one row per run).
 

@@ -125,3 +125,42 @@ def replay_by_file(links: DataFrame, institutions: DataFrame, manifest: DataFram
             shared_folder(table.sparkSession)
             table = table.checkpoint(eager=True)
     return table
+
+
+def file_batch_id(path: str, file_time_ms) -> str:
+    """Ledger batch id of one applied link-log file."""
+    return f"{JOB}|{path}|{int(file_time_ms)}"
+
+
+def apply_file_by_file(store: TableStore, links: DataFrame, institutions: DataFrame,
+                       manifest: DataFrame) -> int:
+    """Apply each link-log file newer than the store's watermark as its own run.
+
+    Files go in arrival order (time, then path); each commits one snapshot
+    and a ledger row whose batch id names the file, so a rerun skips files
+    already applied.  Only the new files' rows are read, once, and kept for
+    the per-file merges.  Returns the number of files applied.
+    """
+    check_source_dimension(institutions, CROSSWALK_SOURCES)
+    files = landing.newer_than(landing.folder_files(manifest, LINK_FOLDER),
+                               store.watermark(JOB))
+    chosen = landing.ordered_files(files)
+    if not chosen:
+        return 0
+    batch = landing.rows_of_files(links, files).persist()
+    applied = 0
+    try:
+        for path, mtime in chosen:
+            bid = file_batch_id(path, mtime)
+            if store.has_batch(bid):
+                continue
+            rows = batch.where(F.col("source_file") == F.lit(path))
+            table = identity.crosswalk_apply_batch(store.current(CROSSWALK_SCHEMA), rows,
+                                                   institutions)
+            store.commit(table.select(*CROSSWALK_SCHEMA.fieldNames()), JOB, bid,
+                         run_date=_dt.date.today(), modification_time=mtime,
+                         number_of_files=1)
+            applied += 1
+    finally:
+        batch.unpersist()
+    return applied

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idweave.functions.columns import ts_lit
-from idweave.plans import crosswalk_job, identity
+from idweave.plans import crosswalk_job, history, identity
 from idweave.session import new_work_folder
 from idweave.sources import tables as T
 from idweave.sources.schemas import CROSSWALK_SCHEMA
@@ -141,3 +141,18 @@ def crosswalk_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where the stored crosswalk differs from a full rebuild, per person and slot."""
     stored = T.read_table(spark, tables_dir, T.CROSSWALK)
     return identity.drift(stored, rebuilt_crosswalk(spark, tables_dir))
+
+
+def crosswalk_slot_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per person and slot, each value the slot held across crosswalk runs.
+
+    Starts from the stored crosswalk and its run history, applies every
+    later link-log file as its own run (one committed snapshot per file),
+    then lists for each (person, slot) the islands of consecutive runs that
+    held one value, with the run that set it.  For audits of slot drift.
+    """
+    store = adopted_crosswalk_store(spark, tables_dir)
+    crosswalk_job.apply_file_by_file(store, _links(spark, tables_dir), _inst(spark, tables_dir),
+                                     T.read_table(spark, tables_dir, T.LANDING_FILES))
+    return history.slot_history(store, CROSSWALK_SCHEMA, identity.PERSON, list(identity.SLOTS),
+                                job=crosswalk_job.JOB)

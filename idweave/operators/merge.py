@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from idweave.operators.joins import broadcast_if_small, fits_broadcast
+
 
 class MergeConflictError(RuntimeError):
     """Several source rows would update the same target row."""
@@ -43,23 +45,34 @@ def _conform_to(df: DataFrame, target: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def conflicting_keys(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
+def conflicting_keys(target: DataFrame, source: DataFrame, key: str,
+                     source_fits: bool | None = None) -> DataFrame:
     """Non-NULL keys present in the target and on two or more source rows.
 
-    Columns: key, source_rows, target_rows.
+    Columns: key, source_rows, target_rows.  Target rows are counted only
+    for the keys repeated in the source; when those are few they are
+    broadcast, so the target is scanned without being shuffled.
+    ``source_fits`` says the source is already known to fit a broadcast;
+    when None the repeated keys are counted first.
     """
     s = (source.where(F.col(key).isNotNull()).groupBy(key)
          .agg(F.count(F.lit(1)).alias("source_rows"))
          .where(F.col("source_rows") > 1))
-    t = (target.where(F.col(key).isNotNull()).groupBy(key)
-         .agg(F.count(F.lit(1)).alias("target_rows")))
+    repeated = s.select(key)
+    if source_fits is None:
+        repeated = broadcast_if_small(repeated)
+    elif source_fits:
+        repeated = F.broadcast(repeated)
+    t = (target.where(F.col(key).isNotNull()).join(repeated, key, "left_semi")
+         .groupBy(key).agg(F.count(F.lit(1)).alias("target_rows")))
     return s.join(t, key, "inner")
 
 
 def check_merge_cardinality(target: DataFrame, source: DataFrame, key: str,
-                            sample: int = 20) -> None:
+                            sample: int = 20, source_fits: bool | None = None) -> None:
     """Raise :class:`MergeConflictError` naming up to ``sample`` offending keys."""
-    bad = conflicting_keys(target, source, key).select(key).limit(sample).collect()
+    bad = (conflicting_keys(target, source, key, source_fits).select(key)
+           .limit(sample).collect())
     if bad:
         raise MergeConflictError([r[0] for r in bad])
 
@@ -68,23 +81,33 @@ def upsert(target: DataFrame, source: DataFrame, key: str,
            check: bool = True) -> DataFrame:
     """Replace matched target rows by their source row; insert the rest.
 
-    ``check`` runs the cardinality validation first (one small job).
+    ``check`` runs the cardinality validation first (one small job).  The
+    source's row count is checked once (one small job) to decide whether it
+    is broadcast.
     """
     source = _conform_to(source, target)
-    if check:
-        check_merge_cardinality(target, source, key)
     k = F.col(key)
     tgt = target.where(k.isNotNull())
     src = source.where(k.isNotNull())
+    small = fits_broadcast(src)
+    if check:
+        check_merge_cardinality(target, source, key, source_fits=small)
     src_keys = src.select(key).distinct()
-    tgt_keys = tgt.select(key).distinct()
+    if small:
+        # A source of checked size (such as one delivered file) is broadcast:
+        # every join below then scans the target once and never shuffles it,
+        # however large the target is.
+        src, src_keys = F.broadcast(src), F.broadcast(src_keys)
+        matched = tgt.select(key).join(src_keys, key, "left_semi").distinct()
+    else:
+        matched = tgt.select(key).distinct()
     # Target rows no source row touches; NULL keys pass straight through.
     kept = target.where(k.isNull()).unionByName(tgt.join(src_keys, key, "left_anti"))
     # Each replaced target row becomes its source row: joining the target's
     # keys (one row per target row) keeps the output spread like the target,
     # so a key repeated on many target rows is split by adaptive execution.
     replaced = tgt.select(key).join(src, key, "inner").select(*target.columns)
-    inserted = src.join(tgt_keys, key, "left_anti").unionByName(source.where(k.isNull()))
+    inserted = src.join(matched, key, "left_anti").unionByName(source.where(k.isNull()))
     return kept.unionByName(replaced).unionByName(inserted)
 
 

@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idweave.operators.joins import broadcast_if_small, fits_broadcast
+from idweave.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small, fits_broadcast
 
 
 class MergeConflictError(RuntimeError):
@@ -78,18 +78,18 @@ def check_merge_cardinality(target: DataFrame, source: DataFrame, key: str,
 
 
 def upsert(target: DataFrame, source: DataFrame, key: str,
-           check: bool = True) -> DataFrame:
+           check: bool = True, broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Replace matched target rows by their source row; insert the rest.
 
     ``check`` runs the cardinality validation first (one small job).  The
     source's row count is checked once (one small job) to decide whether it
-    is broadcast.
+    is broadcast: at most ``broadcast_max_rows`` rows are.
     """
     source = _conform_to(source, target)
     k = F.col(key)
     tgt = target.where(k.isNotNull())
     src = source.where(k.isNotNull())
-    small = fits_broadcast(src)
+    small = fits_broadcast(src, broadcast_max_rows)
     if check:
         check_merge_cardinality(target, source, key, source_fits=small)
     src_keys = src.select(key).distinct()

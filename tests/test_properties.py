@@ -64,6 +64,44 @@ def test_upsert_is_idempotent_for_unique_keys(spark):
     assert sorted(once.collect(), key=key) == sorted(twice.collect(), key=key)
 
 
+@pytest.mark.parametrize("seed", [3, 11])
+def test_upsert_gives_the_same_table_with_or_without_broadcast(spark, seed):
+    rng = random.Random(seed)
+    # Target keys repeat (one source row replaces every row of its key) and
+    # both sides carry NULL keys, which never match.
+    target = [(rng.choice([None] + list(range(40))), f"t{i}") for i in range(120)]
+    keys = rng.sample(range(20, 80), 30)
+    source = [(k, f"s{k}") for k in keys] + [(None, "sn1"), (None, "sn2")]
+    t = spark.createDataFrame(target, "k int, v string")
+    s = spark.createDataFrame(source, "k int, v string")
+    key = lambda r: (r[0] is None, r[0] or 0, r[1])
+    shipped = upsert(t, s, "k")
+    assert "BroadcastHashJoin" in shipped._jdf.queryExecution().executedPlan().toString()
+    rows = sorted(shipped.collect(), key=key)
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k, None) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        shuffled = upsert(t, s, "k", broadcast_max_rows=0)
+        plan = shuffled._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+        assert rows == sorted(shuffled.collect(), key=key)
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    # Plain-Python upsert of the same rows.
+    by_key = {k: v for k, v in source if k is not None}
+    want = [(k, by_key.get(k, v) if k is not None else v) for k, v in target]
+    target_keys = {k for k, _ in target if k is not None}
+    want += [(k, v) for k, v in source if k is None or k not in target_keys]
+    assert rows == sorted(want, key=key)
+
+
 def test_fused_slot_merge_equals_one_merge_per_slot(spark):
     schema = "MVIPersonICN string, participant_id string, edipi string, va_profile_id string"
     wide = spark.createDataFrame([("P1", "c", None, None), ("P2", None, "e", None),

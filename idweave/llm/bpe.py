@@ -2,10 +2,10 @@
 
 Merging byte pairs in rank order always ends in a sequence whose neighbours
 would also stay apart if they were merged on their own, and only one split
-of a text has this property.  So instead of merging, the encoder finds the
-last token of each beginning of a piece: the longest that ends there and
-can follow the token before it.  Stepping back from the end then gives the
-tokens.  An Aho-Corasick automaton finds all tokens in a
+of a text has this property.  So instead of merging, the encoder takes the
+longest token at each place.  Where one can't follow its neighbour, it finds
+the last token of each beginning of the piece, the longest that can follow
+the token before it, and steps back from the end.  An Aho-Corasick automaton finds all tokens in a
 piece at once; it works on text, so bytes are mapped to the 256 characters
 of Latin-1.  Whether two tokens may be neighbours is worked out by merging
 the two alone, and remembered.
@@ -77,11 +77,23 @@ class ByteBPE:
         whole = self.ranks.get(piece)
         if whole is not None:
             return [whole]
+        latin = piece.decode("latin-1")
+        # Most pieces are a row of longest tokens, each of which can follow the one before.
+        pairs = self._pairs
+        out, before = [], None
+        for _, (rank, _) in self.automaton.iter_long(latin):
+            if before is not None:
+                fits = pairs.get((before, rank))
+                if not fits and (fits is False or not self._may_follow(before, rank)):
+                    break
+            out.append(rank)
+            before = rank
+        else:
+            return out
         # The last token of each beginning of the piece. The automaton reports the tokens
         # that end at a place one after another, the longest first.
         last = [-1] * (len(piece) + 1)
-        pairs = self._pairs
-        for end, (rank, size) in self.automaton.iter(piece.decode("latin-1")):
+        for end, (rank, size) in self.automaton.iter(latin):
             end += 1
             if last[end] < 0:
                 if size == end:

@@ -12,7 +12,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idweave.llm import bpe, decontamination, secrets, simhash, toxicity
+from idweave.llm import (
+    bpe,
+    chat,
+    decontamination,
+    licenses,
+    secrets,
+    sharding,
+    simhash,
+    substrings,
+    toxicity,
+)
 from idweave.sources.tables import read_table
 
 
@@ -89,3 +99,37 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", (_fold(F.col("doc_id")) == 0).alias("held_out"),
         toxicity.toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence phrases in each document, with notices that the templates add."""
+    found = licenses.scan_licenses(_documents(spark, tables_dir))
+    base = F.filter("matches", lambda m: m["phrase"])
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))), ",")
+
+    starts = F.transform(base, lambda m: m["start"].cast("long"))
+    return found.select(
+        "doc_id", "n_words", F.size(base).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        labels(base).alias("base_labels"), labels(F.col("matches")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("matches", lambda m: m["share"])), F.lit(0.0)).alias("score"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document without the passages of 13 words or more that an earlier one has."""
+    return substrings.drop_repeats(_documents(spark, tables_dir)).select(
+        "doc_id", "n_words", "n_removed", _sha256(F.col("kept")).alias("kept_sha256"))
+
+
+def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shard and slot of each document, in 24 shards of equal row counts."""
+    placed = sharding.assign_shards(_documents(spark, tables_dir), 24)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def repaired_chats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every turn of the conversations with a legal role, and its rendered text."""
+    return chat.format_chats(read_table(spark, tables_dir, "conversations"))

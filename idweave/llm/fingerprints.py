@@ -26,8 +26,8 @@ def fingerprints(documents: DataFrame, keys: list[str], text_col: str = "text")
     texts have equal fingerprints; repeated rows each keep their own.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    paragraphs = documents.select(
-        *keys, F.monotonically_increasing_id().alias("__row"), F.explode_outer(F.split(text, "\n")).alias("p"))
+    rows = documents.select(*keys, text.alias("text"), F.monotonically_increasing_id().alias("__row"))
+    paragraphs = rows.select(*keys, "__row", F.explode_outer(F.split("text", "\n")).alias("p"))
     pieces = paragraphs.select(
         *keys, "__row", "p", F.posexplode_outer(F.regexp_extract_all("p", F.lit(PIECE), F.lit(0)))
         .alias("nth", "piece")).select(

@@ -40,6 +40,15 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+def once(value: Column) -> Column:
+    """``value``, worked out once for each row even if an explode multiplies the row.
+
+    Spark puts off plain expressions until they are used, which may be once
+    for every exploded element; one that names the row's number isn't put off.
+    """
+    return F.when(F.monotonically_increasing_id() >= 0, value)
+
+
 def texts_of(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(doc_id, text, text_hash), a null text read as an empty one.
 
@@ -48,7 +57,7 @@ def texts_of(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     return documents.select(F.col(id_col).alias("doc_id"), text.alias("text"),
-                            F.xxhash64(text).alias("text_hash"))
+                            once(F.xxhash64(text)).alias("text_hash"))
 
 
 def same_text(left: DataFrame, right: DataFrame) -> Column:

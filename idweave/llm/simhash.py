@@ -62,8 +62,9 @@ def fingerprints(documents: DataFrame, shingle_words: int = 3, id_col: str = "do
         *[F.sum(F.shiftrightunsigned("h", i).bitwiseAND(pair)).alias(f"v{i}") for i in range(half)])
     bits = F.lit(0).cast("long")
     for i in range(half):
-        for at, count in ((i, F.col(f"v{i}").bitwiseAND(F.lit((1 << half) - 1))),
-                          (i + half, F.shiftright(f"v{i}", half))):
+        both = F.coalesce(f"v{i}", F.lit(0).cast("long"))  # null without any shingle
+        for at, count in ((i, both.bitwiseAND(F.lit((1 << half) - 1))),
+                          (i + half, F.shiftright(both, half))):
             bits = bits.bitwiseOR(F.shiftleft((2 * count > F.col("n")).cast("long"), at))
     return votes.select("doc_id", bits.alias("fingerprint"))
 

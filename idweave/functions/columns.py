@@ -107,12 +107,12 @@ def typed_null(dtype: str) -> Column:
 
 def ascii_digits(c, n: int) -> Column:
     """Exactly ``n`` ASCII digits."""
-    return F.coalesce(col(c).rlike(rf"^[0-9]{{{n}}}$"), F.lit(False))
+    return F.coalesce(col(c).rlike(rf"^[0-9]{{{n}}}\z"), F.lit(False))
 
 
 def long_person_id_form(c) -> Column:
     """Long person id: 10 ASCII digits, upper-case ``V``, 6 ASCII digits."""
-    return F.coalesce(col(c).rlike(r"^[0-9]{10}V[0-9]{6}$"), F.lit(False))
+    return F.coalesce(col(c).rlike(r"^[0-9]{10}V[0-9]{6}\z"), F.lit(False))
 
 
 def has_outer_whitespace(c) -> Column:

@@ -123,7 +123,7 @@ def identity_match(flags: DataFrame, crosswalk: DataFrame, spool: DataFrame,
 
     Returns (links, held-out top-1 accuracy).  ``links`` has one row per flag
     row lacking a resolvable participant id (repeated rows repeated): EDI_PI,
-    SSN_NBR, PARTICIPANT_ID, MVIPersonICN, participant_id, match_probability
+    SSN_NBR, PARTICIPANT_ID, MVIPersonICN, matched_participant_id, match_probability
     (NULL person when no candidate exists).
     """
     cands = candidates(flags, crosswalk, spool)
@@ -145,6 +145,6 @@ def identity_match(flags: DataFrame, crosswalk: DataFrame, spool: DataFrame,
     links = targets.join(chosen, "row_key", "left")
     out = links.select("EDI_PI", "SSN_NBR", "PARTICIPANT_ID",
                        F.col("cand_person").alias("MVIPersonICN"),
-                       F.col("cand_participant_id").alias("participant_id"),
+                       F.col("cand_participant_id").alias("matched_participant_id"),
                        "match_probability")
     return out, accuracy

@@ -80,7 +80,7 @@ def caregiver_events_validation(events: DataFrame) -> DataFrame:
 
 def rating_flag_rules(flags: DataFrame):
     pid, pct = F.col("PARTICIPANT_ID"), F.col("COMBND_DEGREE_PCT")
-    canonical = F.coalesce(pid.rlike(r"^(0|[1-9][0-9]*)$"), F.lit(False))
+    canonical = F.coalesce(pid.rlike(r"^(0|[1-9][0-9]*)\z"), F.lit(False))
     return [
         ("missing participant", pid.isNull()),
         ("participant not canonical", pid.isNotNull() & ~canonical),

@@ -58,30 +58,21 @@ def write_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sql_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SQL text over a named DataFrame: rating rows created since a bound."""
     return spark.sql("SELECT * FROM {staging} WHERE SDP_Event_Created_Timestamp >= :since",
-                     args={"since": _dt.datetime.fromisoformat(SINCE)},
+                     args={"since": _dt.datetime.fromisoformat(SINCE).replace(tzinfo=_dt.timezone.utc)},
                      staging=_t(spark, tables_dir, T.RATING_STAGING))
 
 
 def sql_cte(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The crosswalk pivot written as SQL with named subqueries."""
+    """SQL with named subqueries: current links and persons per source, beside all sources' links."""
     current = identity.current_links(_t(spark, tables_dir, T.LINK_LOG),
                                      _t(spark, tables_dir, T.INSTITUTIONS))
-    unamb = identity.unambiguous_links(current)
     return spark.sql("""
-        WITH corp AS (SELECT MVIPersonICN, TreatingFacilityPersonIdentifier FROM {u}
-                      WHERE InstitutionCode = '200CORP'),
-             dod AS (SELECT MVIPersonICN, TreatingFacilityPersonIdentifier FROM {u}
-                     WHERE InstitutionCode = '200DOD'),
-             vets AS (SELECT MVIPersonICN, TreatingFacilityPersonIdentifier FROM {u}
-                      WHERE InstitutionCode = '200VETS'),
-             persons AS (SELECT DISTINCT MVIPersonICN FROM {c})
-        SELECT p.MVIPersonICN, b.TreatingFacilityPersonIdentifier AS participant_id,
-               d.TreatingFacilityPersonIdentifier AS edipi,
-               v.TreatingFacilityPersonIdentifier AS va_profile_id
-        FROM persons p
-        LEFT JOIN corp b ON p.MVIPersonICN = b.MVIPersonICN
-        LEFT JOIN dod d ON p.MVIPersonICN = d.MVIPersonICN
-        LEFT JOIN vets v ON p.MVIPersonICN = v.MVIPersonICN""", u=unamb, c=current)
+        WITH held AS (SELECT InstitutionCode, count(*) AS links,
+                             count(DISTINCT MVIPersonICN) AS persons
+                      FROM {links} GROUP BY InstitutionCode),
+             everywhere AS (SELECT sum(links) AS links FROM held)
+        SELECT InstitutionCode, links, persons, (SELECT links FROM everywhere) AS all_links
+        FROM held""", links=current)
 
 
 def conform_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,7 +114,7 @@ def derive_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rename_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The seed under its workbook column names, spaces included."""
     return _t(spark, tables_dir, T.CAREGIVER_SEED).withColumnsRenamed({
-        "person_icn": "Person ICN", "veteran_icn": "CARMA Case Details: Veteran ICN",
+        "person_icn": "Person ICN", "veteran_icn": "Case Details: Veteran ICN",
         "applicant_type": "Applicant Type", "caregiver_status": "Caregiver Status",
         "dispositioned_date": "Dispositioned Date", "benefits_end_date": "Benefits End Date"})
 

@@ -22,15 +22,15 @@ WITH ranked AS (
     AND (c.TreatingFacilityPersonIdentifier IS NULL OR (SELECT count(*) FROM cur x
           WHERE x.TreatingFacilityPersonIdentifier = c.TreatingFacilityPersonIdentifier
             AND x.MVIInstitutionSID = c.MVIInstitutionSID) = 1)
-), persons AS (SELECT DISTINCT MVIPersonICN FROM cur
 ), xw AS (
-  SELECT p.MVIPersonICN,
-         b.TreatingFacilityPersonIdentifier AS participant_id,
-         c.TreatingFacilityPersonIdentifier AS edipi,
-         d.TreatingFacilityPersonIdentifier AS va_profile_id
-  FROM persons p
-  LEFT JOIN (SELECT * FROM unamb WHERE InstitutionCode = '200CORP') b ON p.MVIPersonICN = b.MVIPersonICN
-  LEFT JOIN (SELECT * FROM unamb WHERE InstitutionCode = '200DOD') c ON p.MVIPersonICN = c.MVIPersonICN
-  LEFT JOIN (SELECT * FROM unamb WHERE InstitutionCode = '200VETS') d ON p.MVIPersonICN = d.MVIPersonICN
+  SELECT MVIPersonICN,
+       max(local_id) FILTER (WHERE code = '200CORP') AS participant_id,
+       max(local_id) FILTER (WHERE code = '200DOD') AS edipi,
+       max(local_id) FILTER (WHERE code = '200VETS') AS va_profile_id
+FROM (SELECT MVIPersonICN, NULL AS code, NULL AS local_id FROM cur
+      UNION ALL
+      SELECT MVIPersonICN, InstitutionCode, TreatingFacilityPersonIdentifier FROM unamb
+      WHERE MVIPersonICN IS NOT NULL) slots
+GROUP BY MVIPersonICN
 )
 SELECT * FROM xw

@@ -1,36 +1,18 @@
--- The crosswalk pivot written with named subqueries.
-WITH ranked AS (
-  SELECT *, RANK() OVER (
-      PARTITION BY MVIPersonICN, MVITreatingFacilityInstitutionSID, TreatingFacilityPersonIdentifier
-      ORDER BY CorrelationModifiedDateTime DESC NULLS LAST) AS rnk
+-- Current links and persons of each source, beside the links of all sources.
+WITH newest AS (
+  SELECT MVIPersonICN, MVITreatingFacilityInstitutionSID AS source, TreatingFacilityPersonIdentifier,
+         ActiveMergedIdentifierCode AS code, OpCode,
+         RANK() OVER (PARTITION BY MVIPersonICN, MVITreatingFacilityInstitutionSID,
+                                   TreatingFacilityPersonIdentifier
+                      ORDER BY CorrelationModifiedDateTime DESC NULLS LAST) AS nth
   FROM person_site_links
-  WHERE TRUE
-), cur AS (
-  SELECT DISTINCT r.MVIPersonICN, i.InstitutionCode,
-         r.MVITreatingFacilityInstitutionSID AS MVIInstitutionSID,
-         r.TreatingFacilityPersonIdentifier
-  FROM ranked r
-  LEFT JOIN institutions i ON r.MVITreatingFacilityInstitutionSID = i.MVIInstitutionSID
-  WHERE r.rnk = 1
-    AND (r.ActiveMergedIdentifierCode = 'A' OR r.ActiveMergedIdentifierCode IS NULL)
-    AND r.OpCode IN ('I', 'U')
-    AND r.MVITreatingFacilityInstitutionSID IN (5667, 6061, 6722)
-), unamb AS (
-  SELECT c.* FROM cur c
-  WHERE (c.MVIPersonICN IS NULL OR (SELECT count(*) FROM cur x
-          WHERE x.MVIPersonICN = c.MVIPersonICN AND x.MVIInstitutionSID = c.MVIInstitutionSID) = 1)
-    AND (c.TreatingFacilityPersonIdentifier IS NULL OR (SELECT count(*) FROM cur x
-          WHERE x.TreatingFacilityPersonIdentifier = c.TreatingFacilityPersonIdentifier
-            AND x.MVIInstitutionSID = c.MVIInstitutionSID) = 1)
-), persons AS (SELECT DISTINCT MVIPersonICN FROM cur
-), xw AS (
-  SELECT p.MVIPersonICN,
-         b.TreatingFacilityPersonIdentifier AS participant_id,
-         c.TreatingFacilityPersonIdentifier AS edipi,
-         d.TreatingFacilityPersonIdentifier AS va_profile_id
-  FROM persons p
-  LEFT JOIN (SELECT * FROM unamb WHERE InstitutionCode = '200CORP') b ON p.MVIPersonICN = b.MVIPersonICN
-  LEFT JOIN (SELECT * FROM unamb WHERE InstitutionCode = '200DOD') c ON p.MVIPersonICN = c.MVIPersonICN
-  LEFT JOIN (SELECT * FROM unamb WHERE InstitutionCode = '200VETS') d ON p.MVIPersonICN = d.MVIPersonICN
+  WHERE MVITreatingFacilityInstitutionSID IN (5667, 6061, 6722)
+), links AS (
+  SELECT DISTINCT source, MVIPersonICN, TreatingFacilityPersonIdentifier
+  FROM newest
+  WHERE nth = 1 AND coalesce(code, 'A') = 'A' AND OpCode IN ('I', 'U')
 )
-SELECT * FROM xw
+SELECT any_value(i.InstitutionCode) AS InstitutionCode, count(*) AS links,
+       count(DISTINCT l.MVIPersonICN) AS persons, (SELECT count(*) FROM links) AS all_links
+FROM links l LEFT JOIN institutions i ON i.MVIInstitutionSID = l.source
+GROUP BY l.source

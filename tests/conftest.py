@@ -12,13 +12,7 @@ import tempfile
 import pytest
 
 from idweave.session import local_session
-
-
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
+from tables_folder import data_root
 
 
 @pytest.fixture(scope="session")

@@ -90,20 +90,21 @@ def drop_repeats(documents: DataFrame, length: int = LENGTH, id_col: str = "doc_
     count as repeats of each other.
     """
     texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    named = texts.where("doc_id is not null")
-    anchors = named.mapInArrow(_hashes("anchor", lambda r: Repeats(r["text"], length).anchors),
+    anchors = texts.where("doc_id is not null").mapInArrow(_hashes("anchor", lambda r: Repeats(r["text"], length).anchors),
                                "doc_id long, anchor long")
     shared = (anchors.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
               .where("first != last").select("anchor"))
     seeds = anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("seeds"))
 
     def extended(row: dict) -> np.ndarray:
+        if not row["seeds"]:
+            return np.zeros(0, np.int64)
         own = Repeats(row["text"], length)
         return own.runs[np.isin(own.anchors, np.array(row["seeds"], np.int64))]
 
-    runs = named.join(seeds, "doc_id").mapInArrow(_hashes("run", extended), "doc_id long, run long")
-    first = (runs.groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-             .where("first != last").select("run", "first"))
+    # A left join, like the last one below, so that both read one shuffle of the texts.
+    runs = texts.join(seeds, "doc_id", "left").mapInArrow(_hashes("run", extended), "doc_id long, run long")
+    first = runs.groupBy("run").agg(F.min("doc_id").alias("first"))
     repeated = (runs.join(first, "run").where("doc_id > first")
                 .groupBy("doc_id").agg(F.collect_set("run").alias("repeated")))
 

@@ -12,6 +12,7 @@ maximal repeats.  Runs are compared by a 64-bit hash of their words.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -45,14 +46,24 @@ class Repeats:
     def __init__(self, text: str | None, length: int) -> None:
         self.words = _words(text)
         self.length = length
-        if len(self.words) < length:
-            self.runs = self.anchors = np.zeros(0, np.int64)
-            return
-        hashes = np.fromiter(map(xxh64_intdigest, self.words), np.uint64, len(self.words))
-        self.runs = _runs(hashes, length).view(np.int64)
-        size = min(ANCHOR_WORDS, length)
-        grams = _runs(hashes, size).view(np.int64)
-        self.anchors = np.lib.stride_tricks.sliding_window_view(grams, length - size + 1).min(1)
+
+    @cached_property
+    def _hashes(self) -> np.ndarray:
+        return np.fromiter(map(xxh64_intdigest, self.words), np.uint64, len(self.words))
+
+    @cached_property
+    def runs(self) -> np.ndarray:
+        if len(self.words) < self.length:
+            return np.zeros(0, np.int64)
+        return _runs(self._hashes, self.length).view(np.int64)
+
+    @cached_property
+    def anchors(self) -> np.ndarray:
+        if len(self.words) < self.length:
+            return np.zeros(0, np.int64)
+        size = min(ANCHOR_WORDS, self.length)
+        grams = _runs(self._hashes, size).view(np.int64)
+        return np.lib.stride_tricks.sliding_window_view(grams, self.length - size + 1).min(1)
 
     def without(self, repeated: np.ndarray) -> list[bytes]:
         """The words outside all runs whose hash is in ``repeated``."""
@@ -90,10 +101,9 @@ def drop_repeats(documents: DataFrame, length: int = LENGTH, id_col: str = "doc_
     count as repeats of each other.
     """
     texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    anchors = texts.where("doc_id is not null").mapInArrow(_hashes("anchor", lambda r: Repeats(r["text"], length).anchors),
-                               "doc_id long, anchor long")
-    shared = (anchors.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-              .where("first != last").select("anchor"))
+    anchors = texts.where("doc_id is not null").mapInArrow(
+        _hashes("anchor", lambda r: Repeats(r["text"], length).anchors), "doc_id long, anchor long")
+    shared = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
     seeds = anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("seeds"))
 
     def extended(row: dict) -> np.ndarray:

@@ -160,7 +160,8 @@ def merge_slots(wide: DataFrame, links: DataFrame, person: str,
 
     The slots are gathered per person with one aggregation, wrapping each
     value in a struct so that "link with NULL value" differs from "no link";
-    one full outer join then applies all slots at once.
+    one full outer join then applies all slots at once.  Rows without a person
+    match nothing and stay out of it, so that they don't meet in one task.
     """
     slots = [s for s, _ in slot_codes]
     codes = {s: c for s, c in slot_codes}
@@ -172,7 +173,7 @@ def merge_slots(wide: DataFrame, links: DataFrame, person: str,
                          .alias(f"__{s}") for s in slots]))
     other_cols = [c for c in wide.columns if c not in (person, *slots)]
     types = dict((f.name, f.dataType) for f in wide.schema.fields)
-    w = wide.alias("w")
+    w = wide.where(F.col(person).isNotNull()).alias("w")
     p = per_person.alias("p")
     joined = w.join(p, F.col(f"w.{person}") == F.col(f"p.{person}"), "full")
     merged = joined.select(
@@ -185,4 +186,5 @@ def merge_slots(wide: DataFrame, links: DataFrame, person: str,
         *[F.when(F.col(code) == codes[s], F.col(value)).cast(types[s]).alias(s)
           for s in slots],
         *[F.lit(None).cast(types[c]).alias(c) for c in other_cols])
-    return merged.unionByName(orphans).select(*wide.columns)
+    nameless = wide.where(F.col(person).isNull())
+    return merged.unionByName(nameless).unionByName(orphans).select(*wide.columns)

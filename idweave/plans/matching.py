@@ -6,9 +6,10 @@ crosswalk persons reachable through any of its identifiers (person id,
 either EDIPI column), found with equi-joins, so no candidate set is built by
 pairing everything in a block.  Each (row, candidate) gets agreement
 features: which identifiers agree, and how close the row's names are to the
-names the spool holds for the candidate's participant.  A logistic
-regression (Spark ML) trained on the labelled rows scores every candidate,
-and each row keeps its best-scoring candidate.
+names the spool holds for the candidate's participant.  Identifiers seldom
+lead to a wrong person, so for training each row also gets the person of
+another row.  A logistic regression (Spark ML) trained on the labelled rows
+scores every candidate, and each row keeps its best-scoring candidate.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from idweave.functions.columns import int_id
@@ -41,8 +42,25 @@ def _agree(a, b) -> F.Column:
     return F.coalesce((a == b).cast("double"), F.lit(0.0))
 
 
-def candidates(flags: DataFrame, crosswalk: DataFrame, spool: DataFrame) -> DataFrame:
-    """(row, candidate person) pairs with agreement features and a label."""
+# Rows among which each takes its neighbour's person as a wrong one.
+NEIGHBOURS = 1000
+
+
+def _persons_of_others(pairs: DataFrame) -> DataFrame:
+    """Each row with the person of the row before it, in an arbitrary order."""
+    own = pairs.groupBy("row_key").agg(F.min("cand_person").alias("own"))
+    groups = own.count() // NEIGHBOURS + 1
+    order = Window.partitionBy(F.pmod("row_key", F.lit(groups))).orderBy("row_key")
+    return (own.withColumn("cand_person", F.lag("own").over(order))
+            .where("cand_person != own").select("row_key", "cand_person"))
+
+
+def candidates(flags: DataFrame, crosswalk: DataFrame, spool: DataFrame,
+               with_wrong: bool = False) -> DataFrame:
+    """(row, candidate person) pairs with agreement features and a label.
+
+    ``with_wrong`` adds persons that no identifier of the row leads to.
+    """
     rows = (flags.withColumn("row_key", _row_key(flags))
             .groupBy("row_key").agg(*[F.first(c, ignorenulls=False).alias(c) for c in flags.columns],
                                    F.count(F.lit(1)).alias("row_copies")))
@@ -57,6 +75,8 @@ def candidates(flags: DataFrame, crosswalk: DataFrame, spool: DataFrame) -> Data
              .unionByName(keys.join(xw, keys["EDIPI"] == xw["cand_edipi"])
                           .select("row_key", "cand_person"))
              .distinct())
+    if with_wrong:
+        pairs = pairs.unionByName(_persons_of_others(pairs)).distinct()
     profile = (spool.where(F.col("PTCPNT_ID").isNotNull()).groupBy("PTCPNT_ID")
                .agg(F.max("LAST_NM").alias("spool_last"), F.max("FIRST_NM").alias("spool_first")))
     cand = (pairs.join(rows, "row_key").join(xw, "cand_person")
@@ -91,10 +111,14 @@ def labelled_rows(flags: DataFrame, crosswalk: DataFrame) -> DataFrame:
 def fit(train: DataFrame, max_iter: int = 50) -> tuple[list[float], float]:
     """Train the logistic regression; return its coefficients and intercept.
 
+    Raises ValueError unless ``train`` has both matches and other pairs.
+
     Only these few numbers leave the training job: scoring is then a plain
     column expression, which runs inside generated code and carries no model
     object into the tasks.
     """
+    if train.select("label").distinct().count() < 2:
+        raise ValueError("training needs both matching and other pairs")
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter,
                                regParam=0.01)
@@ -121,7 +145,8 @@ def identity_match(flags: DataFrame, crosswalk: DataFrame, spool: DataFrame,
                    holdout: float = 0.2, seed: int = 7):
     """Train on resolvable rows; link the others.
 
-    Returns (links, held-out top-1 accuracy).  ``links`` has one row per flag
+    Returns (links, held-out top-1 accuracy); a held-out row without a
+    candidate counts as missed.  ``links`` has one row per flag
     row lacking a resolvable participant id (repeated rows repeated): EDI_PI,
     SSN_NBR, PARTICIPANT_ID, MVIPersonICN, matched_participant_id, match_probability
     (NULL person when no candidate exists).
@@ -129,10 +154,13 @@ def identity_match(flags: DataFrame, crosswalk: DataFrame, spool: DataFrame,
     cands = candidates(flags, crosswalk, spool)
     labelled = labelled_rows(flags, crosswalk)
     held, kept = labelled.randomSplit([holdout, 1 - holdout], seed)
-    train = cands.join(kept, "row_key", "left_semi").where(F.col("label").isNotNull())
+    train = (candidates(flags, crosswalk, spool, with_wrong=True)
+             .join(kept, "row_key", "left_semi").where(F.col("label").isNotNull()))
     weights = fit(train)
     held_best = best_matches(weights, cands.join(held, "row_key", "left_semi"))
-    evaluation = held_best.agg(F.avg("label").alias("acc")).first()
+    judged = held_best.groupBy("row_key").agg(F.avg("label").alias("label"))
+    evaluation = (held.join(judged, "row_key", "left")
+                  .agg(F.avg(F.coalesce("label", F.lit(0.0))).alias("acc")).first())
     accuracy = evaluation["acc"] if evaluation else None
     keys = flags.withColumn("row_key", _row_key(flags))
     targets = keys.join(labelled, "row_key", "left_anti")

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from idweave.functions.columns import int_id
-from idweave.plans.matching import identity_match, labelled_rows
+from idweave.plans.matching import candidates, fit, identity_match, labelled_rows, match_probability
 from idweave.sources import tables as T
 
 
@@ -22,3 +23,15 @@ def test_held_out_accuracy_and_one_row_per_target(spark, sf001):
     assert labelled_rows(flags, xw).count() > 0
     linked = links.where("MVIPersonICN IS NOT NULL")
     assert linked.where("match_probability >= 0 AND match_probability <= 1").count() == linked.count()
+
+
+def test_model_tells_matches_from_other_persons(spark, sf001):
+    flags, persons, spool = [T.read_table(spark, sf001, name) for name in
+                             (T.RATING_FLAGS, T.CROSSWALK, T.RATING_UPDATES)]
+    known = (candidates(flags, persons, spool, with_wrong=True)
+             .join(labelled_rows(flags, persons), "row_key", "left_semi").checkpoint())
+    scored = known.withColumn("p", match_probability(fit(known)))
+    mean = {r["label"]: r["p"] for r in scored.groupBy("label").agg(F.avg("p").alias("p")).collect()}
+    assert mean[0.0] < 0.2 and mean[1.0] > 0.8
+    with pytest.raises(ValueError):
+        fit(known.where("label = 1"))

@@ -89,7 +89,7 @@ def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.Model:
     """The classifier, fitted on labelled documents outside the held-out fifth."""
     labels = read_table(spark, tables_dir, "labels").where(
         F.col("toxic").isNotNull() & (_fold(F.col("doc_id")) != 0)).select("doc_id", "toxic")
-    return toxicity.train(_documents(spark, tables_dir).select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.train(_documents(spark, tables_dir).select("doc_id", "text"), labels=labels)
 
 
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from idweave.llm.text import cut
+
 BUCKETS = 1 << 16
 WIDTH = 4
 PIECES = (3, 4, 5)
@@ -159,25 +161,31 @@ def fit(texts: list[str], toxic: list[int], prior: float) -> Model:
 
 
 def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
-          max_rows: int = TRAINING_ROWS, max_chars: int = TRAINING_CHARS) -> Model:
+          max_rows: int = TRAINING_ROWS, max_chars: int = TRAINING_CHARS,
+          labels: DataFrame | None = None, id_col: str = "doc_id") -> Model:
     """Fit the classifier on up to ``max_rows`` distinct texts of each label.
 
-    The rows are those with the least hashes, so the choice is the same in
-    every run.  Rows with a null text or label, or with a text of over
-    ``max_chars`` characters, take no part in training.  Without rows of
-    both labels every text gets the share of toxic rows as its score.
+    Labels in a table of their own are given as ``labels`` and belong to the
+    texts of the same ``id_col``; only hashes of the texts are joined to them.
+    The texts are those with the least hashes, so the choice is the same in
+    every run.  Copies of a text count once, as toxic if any of them is, but
+    all rows count for the share of toxic ones.  Rows with a null text or
+    label, or with a text of over ``max_chars`` characters, take no part in
+    training.  Without rows of both labels every text gets the share of toxic
+    rows as its score.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic"))
-    rows = rows.where(F.col("toxic").isin(0, 1) & (F.char_length("text") <= max_chars))
-    counts = dict.fromkeys((0, 1), 0) | {
-        r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
-    order = F.xxhash64("text", F.lit("order"))
-    picked = sorted((tuple(r) for label in (0, 1) for r in
-                     rows.where(F.col("toxic") == label).withColumn("at", order)
-                     .orderBy("at").limit(max_rows).select("at", "text", "toxic").collect()))
-    distinct = list({text: (text, toxic) for _, text, toxic in picked}.values())
-    prior = counts[1] / max(1, sum(counts.values()))
-    return fit([t for t, _ in distinct], [y for _, y in distinct], prior)
+    texts = labelled.where(F.char_length(text_col) <= max_chars).withColumn(
+        "at", F.xxhash64(text_col, F.lit("order")))
+    rows = texts if labels is None else texts.select(id_col, "at").join(labels, id_col)
+    rows = rows.select("at", F.col(label_col).cast("int").alias("toxic")).where(F.col("toxic").isin(0, 1))
+    distinct = cut(rows.groupBy("at").agg(F.max("toxic").alias("label"), F.sum("toxic").alias("toxic"),
+                                          F.count(F.lit(1)).alias("n")))
+    toxic, n = distinct.agg(F.sum("toxic"), F.sum("n")).first()
+    least = [tuple(r) for label in (0, 1) for r in distinct.where(F.col("label") == label)
+             .orderBy("at").limit(max_rows).select("at", "label").collect()]
+    chosen = F.broadcast(labelled.sparkSession.createDataFrame(least, "at long, label int"))
+    picked = sorted(tuple(r) for r in texts.select("at", text_col).join(chosen, "at").distinct().collect())
+    return fit([t for _, t, _ in picked], [y for _, _, y in picked], (toxic or 0) / max(1, n or 0))
 
 
 def toxicity(text: Column, model: Model) -> Column:

@@ -268,3 +268,14 @@ def test_toxicity_of_unseen_spellings(spark, docs, empty):
     assert score[1] >= 0.5 > max(score[2], score[3], score[4])
     assert docs.where(toxicity.toxicity(F.col("text"), model).between(0, 1)).count() == len(rows())
     assert toxicity.train(empty.select("text", F.lit(1).alias("toxic"))).probability(np.zeros(1))[0] < 0.5
+
+
+def test_copies_leave_room_for_other_training_texts(spark, monkeypatch):
+    texts = [(f"text {i}", i % 2) for i in range(40)]
+    copies = [(t, y) for t, y in texts for _ in range(50 if t in ("text 6", "text 7", "text 8", "text 9") else 1)]
+    fitted = []
+    monkeypatch.setattr(toxicity, "fit", lambda *given: fitted.append(given))
+    toxicity.train(spark.createDataFrame([*copies, ("text 6", 1)], "text string, toxic int"), max_rows=30)
+    (got, labels, prior), = fitted
+    assert dict(zip(got, labels, strict=True)) == dict(texts) | {"text 6": 1} and len(got) == 40
+    assert prior == (sum(y for _, y in copies) + 1) / (len(copies) + 1)

@@ -1,12 +1,13 @@
 """Documents dealt into shards of equal row counts, equal texts kept together.
 
-Documents with equal texts are linked.  Labels spread over the links: in each
-round the copies of a text move towards the shard where most of them are, as
-far as that shard's quota has room.  Copies that began in one shard move as
-one, so a text has as many rows in the joins as there are shards, however
-many copies it has.  At last every shard is filled to its exact quota, and
+Documents with equal texts are linked, and the shard where most copies of a
+text are draws the others to it, full or not.  Copies that began in one shard
+move as one, so a text has as many rows in the joins as there are shards,
+however many copies it has.  Then every shard is filled to its exact quota:
 what a shard has too many of, documents without links first, goes to the
-places left free elsewhere.
+places left free elsewhere.  Copies go there one after another, so a text is
+parted only where a quota or a free place ends, which happens to no more
+texts than there are shards.
 """
 
 from __future__ import annotations
@@ -18,35 +19,16 @@ from pyspark.sql import functions as F
 
 from idweave.llm.text import cut
 
-ROUNDS = 4
 
+def _gathered(cells: DataFrame) -> DataFrame:
+    """(text_key, home, shard): the copies of each text that began in ``home`` go to ``shard``."""
+    most = cells.groupBy("text_key").agg(
+        F.sum("n").alias("all"),
+        F.max_by("home", F.struct("n", F.xxhash64("text_key", "home"))).alias("shard"))
+    return cells.join(most.where("all > 1"), "text_key").select("text_key", "home", "shard")
 
-def _spread(column: Column) -> Column:
-    """A number from 0 to 1 that depends on the value alone."""
-    return F.pmod(F.xxhash64(column), F.lit(1 << 20)) / (1 << 20)
 
-
-def _settled(cells: DataFrame, shards: int, total: int, rounds: int) -> DataFrame:
-    """(text_key, home, shard): where the copies of each text that began in ``home`` go."""
-    cells = cut(cells.withColumn("shard", F.col("home")))
-    for nth in range(rounds):
-        here = cells.groupBy("text_key", "shard").agg(F.sum("n").alias("n"))
-        most = here.groupBy("text_key").agg(F.max_by(
-            "shard", F.struct("n", F.xxhash64("text_key", "shard"))).alias("to"))
-        wishes = cut(cells.join(most, "text_key"))
-        taken = {r["shard"]: r["n"] for r in wishes.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
-        asked = {r["to"]: r["n"] for r in wishes.where("shard != to").groupBy("to")
-                 .agg(F.sum("n").alias("n")).collect()}  # a row for each shard
-        if not asked:
-            break
-        share = [min(1.0, max(0.0, total / shards - taken.get(s, 0)) / asked.get(s, 1))
-                 for s in range(shards)]
-        moves = _spread(F.struct("text_key", "home", F.lit(nth))) < F.get(F.lit(share), F.col("to"))
-        cells = cut(wishes.withColumn("shard", F.when(moves, F.col("to")).otherwise(F.col("shard"))).drop("to"))
-    return cells.select("text_key", "home", "shard")
-
-
-def assign_shards(documents: DataFrame, shards: int, rounds: int = ROUNDS, id_col: str = "doc_id",
+def assign_shards(documents: DataFrame, shards: int, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
     """(doc_id, size, text_crc32, shard, slot) of every row.
 
@@ -60,10 +42,8 @@ def assign_shards(documents: DataFrame, shards: int, rounds: int = ROUNDS, id_co
         F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("text_key"),
         F.pmod(F.xxhash64(F.col(id_col), F.lit("home")), F.lit(shards)).cast("int").alias("home")))
     cells = rows.groupBy("text_key", "home").agg(F.count(F.lit(1)).alias("n"))
-    linked = cells.groupBy("text_key").agg(F.sum("n").alias("all")).where("all > 1").select("text_key")
     total = rows.count()
-    moved = _settled(cells.join(linked, "text_key"), shards, total, rounds)
-    placed = rows.join(moved, ["text_key", "home"], "left").select(
+    placed = rows.join(_gathered(cells), ["text_key", "home"], "left").select(
         "doc_id", "size", "text_crc32", "text_key", F.coalesce("shard", "home").alias("shard"),
         F.col("shard").isNull().alias("alone"))
     order = ["shard", "alone", "text_key", "doc_id"]

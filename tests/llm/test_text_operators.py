@@ -226,6 +226,17 @@ def test_shards_are_even_and_copies_stay_together(spark, docs, empty):
     assert sharding.assign_shards(empty, 3).count() == 0
 
 
+@pytest.mark.parametrize(("copied", "size"), [(6000, 2), (5400, 20), (6000, 20)])
+def test_copies_stay_together_where_nearly_all_rows_have_some(spark, copied, size):
+    text = F.when(F.col("id") < copied, F.floor(F.col("id") / size)).otherwise(-F.col("id")).cast("string")
+    docs = spark.range(6000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    placed = sharding.assign_shards(docs, 24).cache()
+    assert {r["count"] for r in placed.groupBy("shard").count().collect()} == {250}
+    assert placed.select("shard", "slot").distinct().count() == 6000
+    parted = placed.join(docs, "doc_id").groupBy("text").agg(F.count_distinct("shard").alias("n")).where("n > 1")
+    assert parted.count() <= 24
+
+
 def test_chat_repair_is_cheapest_and_legal(spark):
     def cheapest(roles, state=""):
         if not roles:

@@ -5,8 +5,9 @@ the average of its pieces' vectors, and a linear softmax turns that average
 into the odds that the word comes from a toxic document.  Vectors and
 softmax are trained together, so a misspelt or inflected word that was never
 seen is judged by the pieces it shares with known ones.  A document is as
-toxic as its worst word; how bad a word must be is fitted on documents that
-the vectors haven't seen.
+toxic as its worst word.  The more words a document has, the worse is the
+worst of them by chance alone, so how bad it must be depends on their number;
+this is fitted on documents that the vectors haven't seen.
 """
 
 from __future__ import annotations
@@ -74,6 +75,8 @@ class Model:
     pieces: np.ndarray
     bias: float
     scale: float
+    length: float
+    usual: float
     shift: float
 
     def word_odds(self, words: list[bytes]) -> np.ndarray:
@@ -81,17 +84,21 @@ class Model:
         total = np.bincount(owner, self.pieces[bucket], len(words))
         return total / np.maximum(np.bincount(owner, minlength=len(words)), 1) + self.bias
 
-    def worst(self, texts: list[str | None], known: dict[bytes, float]) -> np.ndarray:
-        """The highest log odds of any word of each text; the bias for none."""
+    def worst(self, texts: list[str | None], known: dict[bytes, float]) -> tuple[np.ndarray, np.ndarray]:
+        """The highest log odds of any word of each text, the bias for none, and its number of distinct words."""
         found = [words_of(t) for t in texts]
         new = list({w for words in found for w in words if w not in known})
         for i in range(0, len(new), 50_000):
             part = new[i:i + 50_000]
             known.update(zip(part, self.word_odds(part).tolist(), strict=True))
-        return np.array([max(map(known.__getitem__, words), default=self.bias) for words in found])
+        worst = np.array([max(map(known.__getitem__, words), default=self.bias) for words in found])
+        return worst, np.array([len(words) for words in found])
 
-    def probability(self, worst: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.scale * worst + self.shift, -30, 30)))
+    def probability(self, worst: np.ndarray, words: np.ndarray | int = 0) -> np.ndarray:
+        """Probability for a worst word among so many; without words, as for a text of usual length."""
+        longer = np.where(np.equal(words, 0), 0, np.log(np.maximum(words, 1)) - self.usual)
+        odds = self.scale * worst + self.length * longer + self.shift
+        return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 
 def _fit_words(texts: list[str], toxic: np.ndarray) -> tuple[np.ndarray, float]:
@@ -134,19 +141,26 @@ def _fit_words(texts: list[str], toxic: np.ndarray) -> tuple[np.ndarray, float]:
     return vectors @ (out[:, 1] - out[:, 0]), float(bias[1] - bias[0])
 
 
-def _fit_threshold(worst: np.ndarray, toxic: np.ndarray, prior: float) -> tuple[float, float]:
-    """Logistic regression of the label on the worst word, for texts of which ``prior`` are toxic."""
+def _fit_threshold(worst: np.ndarray, words: np.ndarray, toxic: np.ndarray,
+                   prior: float) -> tuple[float, float, float, float]:
+    """Logistic regression of the label on the worst word and the number of words.
+
+    It holds for texts of which ``prior`` are toxic.  The third value is the
+    usual logarithm of the number of words.
+    """
     if len(set(toxic.tolist())) < 2:
-        return 0.0, float(np.log((prior + 1e-3) / (1 - prior + 1e-3)))
+        return 0.0, 0.0, 0.0, float(np.log((prior + 1e-3) / (1 - prior + 1e-3)))
     weight = np.where(toxic == 1, prior / toxic.mean(), (1 - prior) / (1 - toxic.mean()))
-    x = np.stack([worst, np.ones_like(worst)], 1)
-    theta = np.zeros(2)
+    size = np.log(np.maximum(words, 1))
+    usual = float(size.mean())
+    x = np.stack([worst, size - usual, np.ones_like(worst)], 1)
+    theta = np.zeros(3)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ theta, -30, 30)))
         grad = x.T @ (weight * (p - toxic)) + 0.01 * theta
-        curve = (x * (weight * p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(2)
+        curve = (x * (weight * p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(3)
         theta -= np.linalg.solve(curve, grad)
-    return float(theta[0]), float(theta[1])
+    return float(theta[0]), float(theta[1]), usual, float(theta[2])
 
 
 def fit(texts: list[str], toxic: list[int], prior: float) -> Model:
@@ -154,9 +168,9 @@ def fit(texts: list[str], toxic: list[int], prior: float) -> Model:
     labels = np.array(toxic, int)
     held = np.arange(len(texts)) % 4 == 3
     pieces, bias = _fit_words([t for t, h in zip(texts, held, strict=True) if not h], labels[~held])
-    model = Model(pieces, bias, 0.0, 0.0)
-    worst = model.worst([t for t, h in zip(texts, held, strict=True) if h], {})
-    model.scale, model.shift = _fit_threshold(worst, labels[held], prior)
+    model = Model(pieces, bias, 0.0, 0.0, 0.0, 0.0)
+    worst, words = model.worst([t for t, h in zip(texts, held, strict=True) if h], {})
+    model.scale, model.length, model.usual, model.shift = _fit_threshold(worst, words, labels[held], prior)
     return model
 
 
@@ -202,6 +216,6 @@ def toxicity(text: Column, model: Model) -> Column:
             for i in range(0, len(texts), 200):
                 if len(known) > CACHED_WORDS:
                     known.clear()
-                parts.append(model.probability(model.worst(texts.iloc[i:i + 200].tolist(), known)))
+                parts.append(model.probability(*model.worst(texts.iloc[i:i + 200].tolist(), known)))
             yield pd.Series(np.concatenate(parts) if parts else [], dtype="float64")
     return score(text)

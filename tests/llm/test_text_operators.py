@@ -290,3 +290,12 @@ def test_copies_leave_room_for_other_training_texts(spark, monkeypatch):
     (got, labels, prior), = fitted
     assert dict(zip(got, labels, strict=True)) == dict(texts) | {"text 6": 1} and len(got) == 40
     assert prior == (sum(y for _, y in copies) + 1) / (len(copies) + 1)
+
+
+def test_long_clean_texts_score_like_short_ones():
+    rng = np.random.default_rng(6)
+    words, toxic = rng.integers(5, 3000, 2000), np.arange(2000) % 2
+    worst = np.array([rng.normal(size=n).max() for n in words]) + 2 * toxic
+    model = toxicity.Model(np.zeros(toxicity.BUCKETS), 0.0, *toxicity._fit_threshold(worst, words, toxic, 0.5))
+    new = [np.mean([model.probability(rng.normal(size=n).max(), n) for _ in range(500)]) for n in (50, 5000)]
+    assert new[1] < 1.5 * new[0]

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idweave.operators.joins import broadcast_if_small
+from idweave.operators.positions import with_max_before
 
 # Name rule of each incremental job: (job, landing folder, required substring).
 JOB_FILE_RULES = (("crosswalk", "link_log", None), ("caregiver_status", "caregiver", "csv"))
@@ -44,17 +45,12 @@ def current_watermarks(history: DataFrame) -> DataFrame:
 
 
 def late_files(manifest: DataFrame) -> DataFrame:
-    """Files older than some file named before them in their folder.
-
-    The window runs over the manifest (one row per file), partitioned by
-    folder.
-    """
-    before = (Window.partitionBy("folder").orderBy("path")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    m = manifest.withColumn("__prev_max", F.max("modificationTime").over(before))
-    return m.where(F.col("modificationTime") < F.col("__prev_max")).select(
+    """Files older than some file named before them in their folder."""
+    m = with_max_before(manifest.select("folder", "path", "modificationTime"),
+                        "folder", ["path"], "modificationTime", "__newest_before")
+    return m.where(F.col("modificationTime") < F.col("__newest_before")).select(
         "folder", "path", F.col("modificationTime").cast("bigint"),
-        (F.col("__prev_max") - F.col("modificationTime")).cast("bigint").alias("behind_ms"))
+        (F.col("__newest_before") - F.col("modificationTime")).cast("bigint").alias("behind_ms"))
 
 
 def row_reconciliation(manifest: DataFrame, **tables: DataFrame) -> DataFrame:

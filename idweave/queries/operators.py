@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idweave.functions.columns import (CROSSWALK_SOURCES, DEFENSE_SOURCE, eligible,
@@ -17,6 +17,7 @@ from idweave.functions.columns import (CROSSWALK_SOURCES, DEFENSE_SOURCE, eligib
                                        typed_null, zero_pad3)
 from idweave.operators.joins import broadcast_if_small, not_in
 from idweave.operators.merge import merge_slots
+from idweave.operators.positions import with_position
 from idweave.operators.versions import (collapse_duplicates, duplicate_keys,
                                         keep_greatest, keep_untied_greatest, rank_newest)
 from idweave.plans import cohort, identity, owners
@@ -285,15 +286,9 @@ def top1_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sort_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landing files in arrival order (time, then path) with their position.
-
-    The manifest has one row per file, so numbering it in one ordered
-    window is cheap.
-    """
-    files = _t(spark, tables_dir, T.LANDING_FILES)
-    order = Window.orderBy("modificationTime", "path")
-    return files.select("path", "modificationTime",
-                        F.row_number().over(order).cast("bigint").alias("position"))
+    """Landing files in arrival order (time, then path) with their position from 1."""
+    files = _t(spark, tables_dir, T.LANDING_FILES).select("path", "modificationTime")
+    return with_position(files, ["modificationTime", "path"], first=1)
 
 
 # Scalar functions

@@ -22,7 +22,9 @@ from idweave.llm import (
     simhash,
     substrings,
     toxicity,
+    warc,
 )
+from idweave.session import new_work_folder
 from idweave.sources.tables import read_table
 
 
@@ -133,3 +135,15 @@ def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repaired_chats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every turn of the conversations with a legal role, and its rendered text."""
     return chat.format_chats(read_table(spark, tables_dir, "conversations"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as read back from the WARC files that it was written to."""
+    pages = read_table(spark, tables_dir, "pages")
+    records = pages.select(F.col("page_id").alias("record_id"), F.col("url").alias("uri"),
+                           F.col("html").cast("binary").alias("payload"))
+    files = warc.write_archives(warc.mark_revisits(records), new_work_folder(spark, "archives"))
+    page_id = pages.schema["page_id"].dataType
+    return warc.read_archives(files, payloads=False).where("problem is null").select(
+        F.col("record_id").cast(page_id).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast(page_id).alias("refers_to"))

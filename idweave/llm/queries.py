@@ -17,6 +17,7 @@ from idweave.llm import (
     chat,
     decontamination,
     licenses,
+    phrases,
     secrets,
     sharding,
     simhash,
@@ -147,3 +148,8 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warc.read_archives(files, payloads=False).where("problem is null").select(
         F.col("record_id").cast(page_id).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast(page_id).alias("refers_to"))
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words most belong together."""
+    return phrases.collocations(_documents(spark, tables_dir))

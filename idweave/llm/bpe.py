@@ -28,8 +28,10 @@ from pyspark.sql import functions as F
 # How the texts of this vocabulary are split before encoding.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
-# Words, and pairs of tokens, whose result a task remembers before it starts anew.
-REMEMBERED = 800_000
+# Words, and pairs of tokens, whose result a task remembers before it starts anew; longer
+# words are not remembered, so what it holds has a bound in bytes.
+REMEMBERED = 500_000
+LONGEST_REMEMBERED = 60
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -135,7 +137,9 @@ class Words(dict):
         ids = array("i")
         for piece in pieces:
             ids.extend(self.bpe.encode_piece(piece.encode("utf-8", "replace")))
-        packed = self[word] = ids.tobytes()
+        packed = ids.tobytes()
+        if len(word) <= LONGEST_REMEMBERED:
+            self[word] = packed
         return packed
 
 
@@ -172,6 +176,12 @@ def text_encoder(path: str, pattern: str = SPLIT_PATTERN) -> TextEncoder:
     return TextEncoder(ByteBPE(read_ranks(path), pattern))
 
 
+def _lists(packed: list[bytes]) -> pa.Array:
+    """Each text's 32-bit integers as a list."""
+    ends = np.cumsum([0, *map(len, packed)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+
+
 def encode(text: Column, ranks_path: str) -> Column:
     """Token ids, ``array<int>``, of each whole text; empty for null and empty texts.
 
@@ -180,10 +190,7 @@ def encode(text: Column, ranks_path: str) -> Column:
     """
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        packed = [text_encoder(ranks_path).packed(t.as_py()) for t in texts]
-        ends = np.cumsum([0, *map(len, packed)]) // 4
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                        pa.array(np.frombuffer(b"".join(packed), np.int32)))
+        return _lists([text_encoder(ranks_path).packed(t.as_py()) for t in texts])
     return ids(text)
 
 
@@ -194,3 +201,17 @@ def decode(ids: Column, ranks_path: str) -> Column:
         bpe = text_encoder(ranks_path).bpe
         return pa.array([None if x is None else bpe.decode(x) for x in lists.to_pylist()], pa.binary())
     return data(ids)
+
+
+def round_trip(text: Column, ranks_path: str) -> Column:
+    """Struct of ``ids``, as :func:`encode` gives, and ``decoded``, the bytes that they stand for.
+
+    Spark would work out ``encode`` once more for a ``decode`` of its result.
+    """
+    @F.arrow_udf("struct<ids:array<int>,decoded:binary>")
+    def both(texts: pa.Array) -> pa.Array:
+        encoder = text_encoder(ranks_path)
+        packed = [encoder.packed(t.as_py()) for t in texts]
+        decoded = [encoder.bpe.decode(np.frombuffer(p, np.int32).tolist()) for p in packed]
+        return pa.StructArray.from_arrays([_lists(packed), pa.array(decoded, pa.binary())], ["ids", "decoded"])
+    return both(text)

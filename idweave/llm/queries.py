@@ -43,11 +43,12 @@ def byte_bpe(spark: SparkSession, tables_dir: str) -> DataFrame:
     The rank file lies in the folder named by ``TOKENIZER_DIR``.
     """
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    encoded = _documents(spark, tables_dir).select("doc_id", bpe.encode(F.col("text"), ranks).alias("ids"))
+    encoded = _documents(spark, tables_dir).select("doc_id", bpe.round_trip(F.col("text"), ranks).alias("trip")).select(
+        "doc_id", "trip.*")
     return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         _sha256(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,23 +6,30 @@ run of ``length`` words.  A run that two documents share has the same anchor
 in both, so only anchors that several documents have can lead to a repeat.
 From these each match is extended both ways to all runs around the anchor,
 and the overlapping runs that an earlier document also has make up the
-maximal repeats.  Runs are compared by a 64-bit hash of their words.
+maximal repeats.  Runs are compared by 128 bits of hash.
+
+What many documents share is settled where it is found: of the documents that
+a task sees with one anchor or run, only that of the least id has to meet
+those of other tasks.  So no passage gathers all its documents in one task,
+and each hash is shuffled once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 LENGTH = 13
 ANCHOR_WORDS = 5
 _ODD = 0x9E3779B97F4A7C15
+_OTHER_ODD = 0xC2B2AE3D27D4EB4F
+HELD = 2_000_000  # hashes that a task compares at a time
 
 
 def _words(text: str | None) -> list[bytes]:
@@ -30,12 +37,12 @@ def _words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").split()
 
 
-def _runs(words: np.ndarray, length: int) -> np.ndarray:
+def _runs(words: np.ndarray, length: int, odd: int = _ODD) -> np.ndarray:
     """Hash of every run of ``length`` words."""
     count = len(words) - length + 1
     total = np.zeros(count, np.uint64)
     for i in range(length):
-        total = (total ^ words[i:i + count]) * np.uint64(_ODD)
+        total = (total ^ words[i:i + count]) * np.uint64(odd)
         total ^= total >> np.uint64(32)
     return total
 
@@ -57,6 +64,11 @@ class Repeats:
             return np.zeros(0, np.int64)
         return _runs(self._hashes, self.length).view(np.int64)
 
+    @cached_property
+    def checks(self) -> np.ndarray:
+        """Another hash of every run."""
+        return _runs(self._hashes, self.length, _OTHER_ODD).view(np.int64)
+
     @cached_property
     def anchors(self) -> np.ndarray:
         if len(self.words) < self.length:
@@ -75,18 +87,47 @@ class Repeats:
         return [w for w, k in zip(self.words, kept.tolist(), strict=True) if k]
 
 
-def _hashes(name: str, pick):
-    """Rows (doc_id, ``name``): the distinct hashes that ``pick`` takes from each row of a batch."""
+def _settled(docs: np.ndarray, keys: np.ndarray, checks: np.ndarray) -> pa.RecordBatch:
+    """Rows of ``_SEEN``: the hashes of some documents, ``later`` where one of a lesser id has them too."""
+    order = np.lexsort((docs, checks, keys))
+    docs, keys, checks = docs[order], keys[order], checks[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (checks[1:] != checks[:-1])
+    starts = np.flatnonzero(new)
+    sizes = np.diff(starts, append=len(keys))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(x) for x in (docs, keys, checks, docs > np.repeat(docs[starts], sizes), np.repeat(sizes, sizes))],
+        ["doc_id", "key", "check", "later", "docs"])
+
+
+_SEEN = "doc_id long, key long, check long, later boolean, docs long"
+
+
+def _seen(texts: DataFrame, pick: Callable[[dict], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """``_SEEN`` of the hashes that ``pick`` takes from each text, beside those of all tasks.
+
+    Adds ``first``, the least id, and ``all``, the number of documents, of each
+    hash; both hold for rows that aren't ``later``.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, total = [], 0
         for batch in batches:
             for start in range(0, len(batch), 500):
-                part = batch.slice(start, 500)
-                found = [np.unique(pick(row)) for row in part.to_pylist()]
-                ids = np.repeat(part["doc_id"].to_numpy(zero_copy_only=False), [len(x) for x in found])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids, pa.int64()), pa.array(np.concatenate(found), pa.int64())],
-                    ["doc_id", name])
-    return run
+                for row in batch.slice(start, 500).to_pylist():
+                    keys, checks = pick(row)
+                    keys, places = np.unique(keys, return_index=True)
+                    held.append((np.full(len(keys), row["doc_id"], np.int64), keys, checks[places]))
+                    total += len(keys)
+                if total > HELD:
+                    yield _settled(*map(np.concatenate, zip(*held, strict=True)))
+                    held, total = [], 0
+        if total:
+            yield _settled(*map(np.concatenate, zip(*held, strict=True)))
+
+    # Later documents have nothing to learn, so they are spread by their ids.
+    same = Window.partitionBy(F.when(F.col("later"), F.col("doc_id")), "key", "check")
+    return texts.mapInArrow(run, _SEEN).withColumns({
+        "first": F.min("doc_id").over(same), "all": F.sum("docs").over(same)})
 
 
 def drop_repeats(documents: DataFrame, length: int = LENGTH, id_col: str = "doc_id",
@@ -101,22 +142,25 @@ def drop_repeats(documents: DataFrame, length: int = LENGTH, id_col: str = "doc_
     count as repeats of each other.
     """
     texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    anchors = texts.where("doc_id is not null").mapInArrow(
-        _hashes("anchor", lambda r: Repeats(r["text"], length).anchors), "doc_id long, anchor long")
-    shared = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
-    seeds = anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("seeds"))
+    named = texts.where("doc_id is not null")
 
-    def extended(row: dict) -> np.ndarray:
+    def anchors(row: dict) -> tuple[np.ndarray, np.ndarray]:
+        found = Repeats(row["text"], length).anchors
+        return found, np.zeros(len(found), np.int64)
+
+    seeds = _seen(named, anchors).where("later or all > 1").groupBy("doc_id").agg(
+        F.collect_set("key").alias("seeds"))
+
+    def extended(row: dict) -> tuple[np.ndarray, np.ndarray]:
         if not row["seeds"]:
-            return np.zeros(0, np.int64)
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
         own = Repeats(row["text"], length)
-        return own.runs[np.isin(own.anchors, np.array(row["seeds"], np.int64))]
+        near = np.isin(own.anchors, np.array(row["seeds"], np.int64))
+        return own.runs[near], own.checks[near]
 
     # A left join, like the last one below, so that both read one shuffle of the texts.
-    runs = texts.join(seeds, "doc_id", "left").mapInArrow(_hashes("run", extended), "doc_id long, run long")
-    first = runs.groupBy("run").agg(F.min("doc_id").alias("first"))
-    repeated = (runs.join(first, "run").where("doc_id > first")
-                .groupBy("doc_id").agg(F.collect_set("run").alias("repeated")))
+    runs = _seen(texts.join(seeds, "doc_id", "left"), extended)
+    repeated = runs.where("later or first < doc_id").groupBy("doc_id").agg(F.collect_set("key").alias("repeated"))
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -5,6 +5,7 @@ All texts, toxic words and credentials here are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 import string
@@ -21,6 +22,7 @@ from idweave.llm import (
     decontamination,
     fingerprints,
     licenses,
+    queries,
     secrets,
     sharding,
     simhash,
@@ -299,3 +301,32 @@ def test_long_clean_texts_score_like_short_ones():
     model = toxicity.Model(np.zeros(toxicity.BUCKETS), 0.0, *toxicity._fit_threshold(worst, words, toxic, 0.5))
     new = [np.mean([model.probability(rng.normal(size=n).max(), n) for _ in range(500)]) for n in (50, 5000)]
     assert new[1] < 1.5 * new[0]
+
+
+def test_large_ids_beside_a_null_id(spark):
+    big = 2**53 + 1
+    rows = [(big, PASSAGE), (None, PASSAGE), (big + 1, "x " + PASSAGE), (big + 2, PASSAGE)]
+    got = substrings.drop_repeats(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert {r["doc_id"]: r["n_removed"] for r in got} == {big: 0, None: 0, big + 1: 30, big + 2: 30}
+
+
+@pytest.mark.parametrize("held", [1, 10**6])
+def test_a_passage_of_many_documents(spark, monkeypatch, held):
+    monkeypatch.setattr(substrings, "HELD", held)
+    rows = [(i, f"own{i} {PASSAGE} end{i}") for i in range(300)]
+    got = substrings.drop_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    assert {r["doc_id"]: r["kept"] for r in got} == {0: rows[0][1]} | {i: f"own{i} end{i}" for i in range(1, 300)}
+
+
+def test_token_query_gives_the_digests_of_merging(spark, tmp_path):
+    texts = [(1, "Two words.  \n\tÉtude 中文 x1"), (2, None), (3, ""), (4, "word " * 300)]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    reference = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=bpe.read_ranks(path),
+                                  special_tokens={})
+    want = set()
+    for doc_id, text in texts:
+        ids = reference.encode_ordinary(text or "")
+        want.add((doc_id, len(ids), hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest(),
+                  hashlib.sha256((text or "").encode()).hexdigest()))
+    assert set(map(tuple, queries.byte_bpe(spark, str(tmp_path)).collect())) == want

@@ -53,10 +53,13 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """doc_id, lang and source with the text's token ids and their number."""
+    """doc_id, lang and source with the text's token ids, their number, and whether they decode to the text."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    encoded = docs.select("doc_id", "lang", "source", bpe.encode(F.col("text"), ranks).alias("token_ids"))
-    return encoded.withColumn("n_tokens", F.size("token_ids"))
+    text = F.coalesce("text", F.lit(""))
+    encoded = docs.select("doc_id", "lang", "source", text.cast("binary").alias("data"),
+                          bpe.round_trip(text, ranks).alias("trip"))
+    return encoded.select("doc_id", "lang", "source", F.col("trip.ids").alias("token_ids"),
+                          F.size("trip.ids").alias("n_tokens"), (F.col("trip.decoded") == F.col("data")).alias("lossless"))
 
 
 STAGES = [

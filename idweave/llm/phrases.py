@@ -8,10 +8,13 @@ ids back.  So the counters need no text and still lose nothing.  Every task
 builds filters of its own texts, and runs of equal quotient are merged.
 
 Word ids are hashes of language and word.  The seed is raised until no two
-words of the corpus share an id.  Only phrases whose words, and pairs of
-words, are frequent can be frequent themselves.  Tasks know these from a bit
-set of fixed size: it may let a rare phrase pass, to be counted and dropped,
-but never holds back a frequent one.
+words of the corpus share an id.
+
+Nearly all phrases are rare, so they are counted twice: first by 32 bits of
+their hash, in filters of a tenth of the size.  These counts are never too
+small.  Only phrases that pass are counted in full.  Tasks know them, and the
+frequent words, from bit sets of fixed size: these may let a rare phrase pass,
+to be counted and dropped, but never hold back a frequent one.
 """
 
 from __future__ import annotations
@@ -32,10 +35,10 @@ from idweave.llm.text import cut
 from idweave.operators.joins import broadcast_if_small
 
 UNKNOWN = "und"
-KNOWN_BITS = 26  # log2 of the bits that mark frequent words or pairs: 8 MB
+KNOWN_BITS = 26  # log2 of the bits that mark frequent words or phrases: 8 MB
 TEXT_BYTES = 4 << 20  # texts that a task splits at a time
 REMEMBERED = 400_000  # words that a task remembers or counts before it starts anew
-COUNTED = 2_000_000  # phrases that a task holds before it writes its filters
+COUNTED = 8_000_000  # hashes and ids that a task holds before it writes its filters
 RUN = 1 << 20  # word occurrences of the corpus for each quotient
 
 _BREAK = b"."
@@ -142,8 +145,15 @@ def restored(mixed: list[np.ndarray]) -> list[np.ndarray]:
     return [reduce(unmix, mixed[:0:-1], mixed[0]), *mixed[1:]]
 
 
+def _tally_one(key: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    starts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+    return [key[starts]], np.diff(starts, append=len(key))
+
+
 def tally(keys: list[np.ndarray], counts: np.ndarray | None = None) -> tuple[list[np.ndarray], np.ndarray]:
     """The distinct keys in order, and how often each occurs."""
+    if len(keys) == 1 and counts is None:
+        return _tally_one(np.sort(keys[0]))
     order = np.lexsort(keys[::-1])
     keys = [k[order] for k in keys]
     first = np.ones(len(order), bool)
@@ -156,19 +166,25 @@ def tally(keys: list[np.ndarray], counts: np.ndarray | None = None) -> tuple[lis
     return [k[starts] for k in keys], totals
 
 
+HASHED = 0  # the size that stands for phrases of all sizes, known by their hash alone
 _FILTER = "size int, quotient int, remainders binary, counts binary"
 
 
+def _width(size: int) -> tuple[int, type]:
+    """Bits and type of a key's first part."""
+    return (32, np.uint32) if size == HASHED else (64, np.uint64)
+
+
 def _filters(size: int, phrases: list[np.ndarray], quotient_bits: int) -> pa.RecordBatch:
     """The runs of one filter: for each quotient the sorted remainders and their counts."""
-    keys, counts = tally(permuted(phrases))
-    rest = np.uint64(64 - quotient_bits)
-    quotients = (keys[0] >> rest if quotient_bits else np.zeros_like(keys[0])).astype(np.int64)
-    keys[0] &= np.uint64((1 << int(rest)) - 1)
+    bits, kind = _width(size)
+    keys, counts = tally(phrases)
+    quotients = keys[0].astype(np.uint64) >> np.uint64(bits - quotient_bits) if quotient_bits else keys[0] * kind(0)
+    keys[0] &= kind((1 << bits - quotient_bits) - 1)
     runs, starts = np.unique(quotients, return_index=True)
     parts = list(zip(starts, [*starts[1:], len(quotients)], strict=True))
     return pa.RecordBatch.from_arrays(
-        [pa.array([size] * len(runs), pa.int32()), pa.array(runs, pa.int32()),
+        [pa.array([size] * len(runs), pa.int32()), pa.array(runs.astype(np.int32)),
          pa.array([np.stack([k[a:b] for k in keys]).tobytes() for a, b in parts], pa.binary()),
          pa.array([counts[a:b].astype(np.uint32).tobytes() for a, b in parts], pa.binary())],
         ["size", "quotient", "remainders", "counts"])
@@ -178,36 +194,39 @@ def _merged(quotient_bits: int, least: int) -> Callable[[pa.Table], pa.Table]:
     """Merge the runs of one size and quotient, and keep phrases with ``least`` occurrences."""
     def merge(runs: pa.Table) -> pa.Table:
         size, quotient = runs["size"][0].as_py(), runs["quotient"][0].as_py()
-        keys = np.concatenate([np.frombuffer(r, np.uint64).reshape(size, -1)
+        bits, kind = _width(size)
+        keys = np.concatenate([np.frombuffer(r, kind).reshape(max(size, 1), -1)
                                for r in runs["remainders"].to_pylist()], axis=1)
         counts = np.concatenate([np.frombuffer(c, np.uint32) for c in runs["counts"].to_pylist()]).astype(np.int64)
         if quotient_bits:
-            keys[0] |= np.uint64(quotient << 64 - quotient_bits)
+            keys[0] |= kind(quotient << bits - quotient_bits)
         found, totals = tally(list(keys), counts)
         often = totals >= least
-        found = [k[often] for k in found]
-        ids = np.stack(restored(found), axis=1).view(np.int64)
+        found = [k[often].astype(np.uint64) for k in found]
+        ids = np.stack(restored(found), axis=1).view(np.int64) if size else np.zeros((len(found[0]), 0), np.int64)
         return pa.table({
-            "hash": found[0].view(np.int64), "n": totals[often],
+            "hash": (found[0] << np.uint64(64 - bits)).view(np.int64), "n": totals[often],
             "ids": pa.ListArray.from_arrays(np.arange(len(ids) + 1, dtype=np.int32) * size, pa.array(ids.ravel()))})
     return merge
 
 
-def _frequent(texts: DataFrame, sizes: range, seed: str, words: Known, pairs: Known | None,
+def _frequent(texts: DataFrame, longest: int, seed: str, words: Known, likely: Known | None,
               quotient_bits: int, least: int) -> DataFrame:
-    """(hash, n, ids) of the phrases of each of ``sizes`` words with ``least`` occurrences."""
-    known = texts.sparkSession.sparkContext.broadcast((words, pairs))
+    """(hash, n, ids) of the phrases of 2 to ``longest`` words with ``least`` occurrences.
+
+    Without ``likely``, the hashes that phrases may have, this gives only hashes.
+    """
+    known = texts.sparkSession.sparkContext.broadcast((words, likely))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, pairs = known.value
+        words, likely = known.value
         ids: dict[str, Ids] = {}
-        held: dict[int, list[list[np.ndarray]]] = {size: [] for size in sizes}
+        held: dict[int, list[list[np.ndarray]]] = {}
 
         def written() -> Iterator[pa.RecordBatch]:
             for size, parts in held.items():
-                if parts:
-                    yield _filters(size, [np.concatenate(x) for x in zip(*parts, strict=True)], quotient_bits)
-                    parts.clear()
+                yield _filters(size, [np.concatenate(x) for x in zip(*parts, strict=True)], quotient_bits)
+            held.clear()
 
         total = 0
         for lang, tokens in _tokens(batches):
@@ -217,17 +236,18 @@ def _frequent(texts: DataFrame, sizes: range, seed: str, words: Known, pairs: Kn
                 ids[lang] = Ids(lang, seed)
             found = np.fromiter(map(ids[lang].__getitem__, tokens), np.uint64, len(tokens))
             often = (found != 0) & words.holds(found)
-            linked = often[:-1] & often[1:]
-            if pairs is not None:
-                linked &= pairs.holds(permuted([found[:-1], found[1:]])[0])
-            for size in sizes:
-                if len(found) < size:
-                    continue
+            for size in range(2, min(longest, len(found)) + 1):
                 length = len(found) - size + 1
-                whole = np.logical_and.reduce([linked[i:i + length] for i in range(size - 1)])
-                if whole.any():
-                    held[size].append([found[i:i + length][whole] for i in range(size)])
-                    total += int(whole.sum()) * size
+                whole = np.logical_and.reduce([often[i:i + length] for i in range(size)])
+                phrases = permuted([found[i:i + length][whole] for i in range(size)])
+                if likely is None:
+                    size, phrases = HASHED, [(phrases[0] >> _HALF).astype(np.uint32)]
+                else:
+                    passed = likely.holds(phrases[0])
+                    phrases = [p[passed] for p in phrases]
+                if len(phrases[0]):
+                    held.setdefault(size, []).append(phrases)
+                    total += len(phrases[0]) * len(phrases)
             if total > COUNTED:
                 yield from written()
                 total = 0
@@ -283,9 +303,8 @@ def collocations(documents: DataFrame, longest: int = 4, least: int = 30, covere
     quotient_bits = max(0, ceil(log2(max(total, 1) / RUN)))
     frequent = vocabulary.where(F.col("n") >= least)
     words = Known(frequent, "id")
-    pairs = cut(_frequent(texts, range(2, 3), seed, words, None, quotient_bits, least))
-    longer = cut(_frequent(texts, range(3, longest + 1), seed, words, Known(pairs, "hash"), quotient_bits, least))
-    phrases = pairs.unionByName(longer).select("ids", "n")
+    likely = Known(_frequent(texts, longest, seed, words, None, quotient_bits, least), "hash")
+    phrases = cut(_frequent(texts, longest, seed, words, likely, quotient_bits, least)).select("ids", "n")
     counts = phrases.unionByName(frequent.select(F.array("id").alias("ids"), "n"))
     around = _inner_phrases(phrases)
     kept = _best_cut(phrases, counts).join(around, "ids", "left").where(

@@ -6,7 +6,7 @@ run of ``length`` words.  A run that two documents share has the same anchor
 in both, so only anchors that several documents have can lead to a repeat.
 From these each match is extended both ways to all runs around the anchor,
 and the overlapping runs that an earlier document also has make up the
-maximal repeats.  Runs are compared by 128 bits of hash.
+maximal repeats.  Runs are compared by 96 bits of hash.
 
 What many documents share is settled where it is found: of the documents that
 a task sees with one anchor or run, only that of the least id has to meet
@@ -66,8 +66,8 @@ class Repeats:
 
     @cached_property
     def checks(self) -> np.ndarray:
-        """Another hash of every run."""
-        return _runs(self._hashes, self.length, _OTHER_ODD).view(np.int64)
+        """The upper half of another hash of every run."""
+        return (_runs(self._hashes, self.length, _OTHER_ODD) & np.uint64(0xFFFFFFFF << 32)).view(np.int64)
 
     @cached_property
     def anchors(self) -> np.ndarray:
@@ -87,27 +87,34 @@ class Repeats:
         return [w for w, k in zip(self.words, kept.tolist(), strict=True) if k]
 
 
+ALONE, FIRST, LATER = range(3)
+# In this order the zero bytes of a row lie together, so that shuffled rows compress better.
+_SEEN = "place int, check long, key long, doc_id long"
+
+
 def _settled(docs: np.ndarray, keys: np.ndarray, checks: np.ndarray) -> pa.RecordBatch:
-    """Rows of ``_SEEN``: the hashes of some documents, ``later`` where one of a lesser id has them too."""
+    """Rows of ``_SEEN``: each hash of some documents, and the document's place among them.
+
+    ``ALONE`` is the only one that has it, ``FIRST`` has the least id of several
+    and ``LATER`` a greater one.
+    """
     order = np.lexsort((docs, checks, keys))
     docs, keys, checks = docs[order], keys[order], checks[order]
     new = np.ones(len(keys), bool)
     new[1:] = (keys[1:] != keys[:-1]) | (checks[1:] != checks[:-1])
     starts = np.flatnonzero(new)
     sizes = np.diff(starts, append=len(keys))
-    return pa.RecordBatch.from_arrays(
-        [pa.array(x) for x in (docs, keys, checks, docs > np.repeat(docs[starts], sizes), np.repeat(sizes, sizes))],
-        ["doc_id", "key", "check", "later", "docs"])
-
-
-_SEEN = "doc_id long, key long, check long, later boolean, docs long"
+    later = docs > np.repeat(docs[starts], sizes)
+    place = np.where(later, LATER, np.where(np.repeat(sizes, sizes) > 1, FIRST, ALONE)).astype(np.int32)
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in (place, checks, keys, docs)],
+                                      ["place", "check", "key", "doc_id"])
 
 
 def _seen(texts: DataFrame, pick: Callable[[dict], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
     """``_SEEN`` of the hashes that ``pick`` takes from each text, beside those of all tasks.
 
-    Adds ``first``, the least id, and ``all``, the number of documents, of each
-    hash; both hold for rows that aren't ``later``.
+    Adds ``first`` and ``last``, the least and the greatest id that has each
+    hash; both hold for rows that aren't ``LATER``.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, total = [], 0
@@ -116,7 +123,7 @@ def _seen(texts: DataFrame, pick: Callable[[dict], tuple[np.ndarray, np.ndarray]
                 for row in batch.slice(start, 500).to_pylist():
                     keys, checks = pick(row)
                     keys, places = np.unique(keys, return_index=True)
-                    held.append((np.full(len(keys), row["doc_id"], np.int64), keys, checks[places]))
+                    held.append((np.full(len(keys), row["doc_id"] or 0, np.int64), keys, checks[places]))
                     total += len(keys)
                 if total > HELD:
                     yield _settled(*map(np.concatenate, zip(*held, strict=True)))
@@ -125,9 +132,9 @@ def _seen(texts: DataFrame, pick: Callable[[dict], tuple[np.ndarray, np.ndarray]
             yield _settled(*map(np.concatenate, zip(*held, strict=True)))
 
     # Later documents have nothing to learn, so they are spread by their ids.
-    same = Window.partitionBy(F.when(F.col("later"), F.col("doc_id")), "key", "check")
+    same = Window.partitionBy(F.when(F.col("place") == LATER, F.col("doc_id")), "key", "check")
     return texts.mapInArrow(run, _SEEN).withColumns({
-        "first": F.min("doc_id").over(same), "all": F.sum("docs").over(same)})
+        "first": F.min("doc_id").over(same), "last": F.max("doc_id").over(same)})
 
 
 def drop_repeats(documents: DataFrame, length: int = LENGTH, id_col: str = "doc_id",
@@ -148,7 +155,7 @@ def drop_repeats(documents: DataFrame, length: int = LENGTH, id_col: str = "doc_
         found = Repeats(row["text"], length).anchors
         return found, np.zeros(len(found), np.int64)
 
-    seeds = _seen(named, anchors).where("later or all > 1").groupBy("doc_id").agg(
+    seeds = _seen(named, anchors).where((F.col("place") != ALONE) | (F.col("first") < F.col("last"))).groupBy("doc_id").agg(
         F.collect_set("key").alias("seeds"))
 
     def extended(row: dict) -> tuple[np.ndarray, np.ndarray]:
@@ -160,7 +167,8 @@ def drop_repeats(documents: DataFrame, length: int = LENGTH, id_col: str = "doc_
 
     # A left join, like the last one below, so that both read one shuffle of the texts.
     runs = _seen(texts.join(seeds, "doc_id", "left"), extended)
-    repeated = runs.where("later or first < doc_id").groupBy("doc_id").agg(F.collect_set("key").alias("repeated"))
+    repeated = runs.where((F.col("place") == LATER) | (F.col("first") < F.col("doc_id"))).groupBy("doc_id").agg(
+        F.collect_set("key").alias("repeated"))
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

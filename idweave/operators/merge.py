@@ -160,8 +160,9 @@ def merge_slots(wide: DataFrame, links: DataFrame, person: str,
 
     The slots are gathered per person with one aggregation, wrapping each
     value in a struct so that "link with NULL value" differs from "no link";
-    one full outer join then applies all slots at once.  Rows without a person
-    match nothing and stay out of it, so that they don't meet in one task.
+    one full outer join then applies all slots at once and reads ``wide`` once,
+    so a chain of merges doesn't multiply its scans.  Rows without a person
+    match nothing; a number of their own spreads them over all tasks.
     """
     slots = [s for s, _ in slot_codes]
     codes = {s: c for s, c in slot_codes}
@@ -173,9 +174,11 @@ def merge_slots(wide: DataFrame, links: DataFrame, person: str,
                          .alias(f"__{s}") for s in slots]))
     other_cols = [c for c in wide.columns if c not in (person, *slots)]
     types = dict((f.name, f.dataType) for f in wide.schema.fields)
-    w = wide.where(F.col(person).isNotNull()).alias("w")
-    p = per_person.alias("p")
-    joined = w.join(p, F.col(f"w.{person}") == F.col(f"p.{person}"), "full")
+    apart = F.when(F.col(person).isNull(), F.monotonically_increasing_id()).otherwise(-1)
+    w = wide.withColumns({"__apart": apart, "__person": F.coalesce(person, F.lit(""))}).alias("w")
+    p = per_person.withColumn("__apart", F.lit(-1).cast("long")).alias("p")
+    joined = w.join(p, (F.col("w.__person") == F.col(f"p.{person}"))
+                    & (F.col("w.__apart") == F.col("p.__apart")), "full")
     merged = joined.select(
         F.coalesce(F.col(f"w.{person}"), F.col(f"p.{person}")).alias(person),
         *[F.when(F.col(f"p.__{s}").isNotNull(), F.col(f"p.__{s}.v"))
@@ -186,5 +189,4 @@ def merge_slots(wide: DataFrame, links: DataFrame, person: str,
         *[F.when(F.col(code) == codes[s], F.col(value)).cast(types[s]).alias(s)
           for s in slots],
         *[F.lit(None).cast(types[c]).alias(c) for c in other_cols])
-    nameless = wide.where(F.col(person).isNull())
-    return merged.unionByName(nameless).unionByName(orphans).select(*wide.columns)
+    return merged.unionByName(orphans).select(*wide.columns)

@@ -133,7 +133,7 @@ def ensure_seeded(store: TableStore, seed: DataFrame, owners: DataFrame, as_of,
     return True
 
 
-def run_caregiver(store: TableStore, events: DataFrame, owners: DataFrame,
+def run_caregiver(store: TableStore, events: DataFrame | landing.Opener, owners: DataFrame,
                   manifest: DataFrame, as_of, run_date: _dt.date | None = None,
                   seed: DataFrame | None = None, stop_before_ledger: bool = False) -> str:
     """Seed the status table when the store is empty, then upsert new event files.

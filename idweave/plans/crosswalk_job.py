@@ -22,8 +22,11 @@ import hashlib
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idweave.functions.columns import CROSSWALK_SOURCES
+from idweave.functions.columns import CROSSWALK_SOURCES, SLOT_CODES
+from idweave.operators.joins import broadcast_if_small
+from idweave.operators.merge import merge_slots
 from idweave.plans import identity
+from idweave.plans.landing_reports import late_files
 from idweave.plans.quality import check_source_dimension
 from idweave.session import shared_folder
 from idweave.sources import landing
@@ -49,7 +52,7 @@ def _base_snapshot(store: TableStore) -> str:
     return "" if head is None else head["snapshot"]
 
 
-def run_crosswalk(store: TableStore, links: DataFrame, institutions: DataFrame,
+def run_crosswalk(store: TableStore, links: DataFrame | landing.Opener, institutions: DataFrame,
                   manifest: DataFrame, run_date: _dt.date | None = None,
                   stop_before_ledger: bool = False, validate_sources: bool = True) -> str:
     """Rebuild or update the crosswalk in ``store``; return the mode used.
@@ -58,8 +61,9 @@ def run_crosswalk(store: TableStore, links: DataFrame, institutions: DataFrame,
     when an in-scope source has a NULL code or shares its exact code with
     another in-scope source, either of which would corrupt the slot pivot.
 
-    ``links`` are link-log rows carrying ``source_file``; the manifest says
-    which files exist and when they arrived.  Returns ``"rebuild"``,
+    ``links`` opens listed link-log files, so that an update reads the new
+    ones only, or is a table of their rows carrying ``source_file``; the manifest
+    says which files exist and when they arrived.  Returns ``"rebuild"``,
     ``"update"``, ``"no new files"`` or ``"already applied"``.
     """
     run_date = run_date or _dt.date.today()
@@ -105,26 +109,71 @@ def crosswalk_ledger(store: TableStore) -> DataFrame:
 
 
 def replay_by_file(links: DataFrame, institutions: DataFrame, manifest: DataFrame,
-                   watermark, checkpoint_every: int = 4) -> DataFrame:
+                   watermark) -> DataFrame:
     """Crosswalk a daily job reaches: rebuild from files up to ``watermark``,
     then apply each later file in arrival order (time, then path).
 
-    Each file adds one merge to the plan; every ``checkpoint_every`` files
-    the intermediate table is checkpointed to the shared folder.
+    All later files are applied in one merge: each sets slots by its own rows
+    alone, so only the last value that a person gets for a slot matters.
     """
     files = landing.folder_files(manifest, LINK_FOLDER)
     early = files.where(F.col("modificationTime") <= F.lit(int(watermark)))
     table = identity.crosswalk_rebuild(landing.rows_of_files(links, early), institutions)
-    later = landing.ordered_files(landing.newer_than(files, watermark))
-    for step, (path, _) in enumerate(later, start=1):
-        rows = links.where(F.col("source_file") == F.lit(path))
-        table = identity.crosswalk_apply_batch(table, rows, institutions)
-        if step % checkpoint_every == 0:
-            # Cut the lineage in the shared checkpoint folder so the plan
-            # does not grow with the number of files.
-            shared_folder(table.sparkSession)
-            table = table.checkpoint(eager=True)
-    return table
+    later = landing.newer_than(files, watermark)
+    changes = identity.last_slot_links(landing.rows_of_files(links, later), institutions, later)
+    return merge_slots(table, changes, identity.PERSON, SLOT_CODES)
+
+
+def update_source(links: DataFrame | landing.Opener, institutions: DataFrame, manifest: DataFrame,
+                  watermark) -> DataFrame:
+    """What the next update merges: unambiguous current links of files newer than ``watermark``."""
+    files = landing.newer_than(landing.folder_files(manifest, LINK_FOLDER), watermark)
+    return identity.unambiguous_links(identity.current_links(landing.rows_of_files(links, files), institutions))
+
+
+REPAIR = "crosswalk_repair"
+
+
+def affected_persons(links: DataFrame, late: DataFrame) -> DataFrame:
+    """Persons in the rows of ``late`` files, or in any row that shares a source and local id with one."""
+    rows = landing.rows_of_files(links, late).select(identity.PERSON, identity.SOURCE, identity.LOCAL_ID)
+    ids = broadcast_if_small(rows.where(F.col(identity.LOCAL_ID).isNotNull())
+                             .select(identity.SOURCE, identity.LOCAL_ID).distinct())
+    sharing = links.join(ids, [identity.SOURCE, identity.LOCAL_ID], "left_semi")
+    persons = rows.select(identity.PERSON).unionByName(sharing.select(identity.PERSON))
+    return persons.where(F.col(identity.PERSON).isNotNull()).distinct()
+
+
+def repair_late_files(store: TableStore, links: DataFrame, institutions: DataFrame,
+                      manifest: DataFrame, run_date: _dt.date | None = None) -> str:
+    """Bring what late files say into the stored crosswalk.
+
+    A late file has a time at or before the ledger's watermark and older than
+    that of a file named before it, so no regular run has read it or will.
+    The persons it affects, through shared local ids too, get the row that a
+    rebuild from all files up to the watermark gives them, or none; all other
+    rows stay.  The watermark stays as well, and repairing again changes
+    nothing.  Returns ``"repaired"`` or ``"no late files"``.
+    """
+    watermark = store.watermark(JOB)
+    files = landing.folder_files(manifest, LINK_FOLDER)
+    if watermark is not None:
+        files = files.where(F.col("modificationTime") <= F.lit(watermark))
+    late = late_files(manifest).join(files.select("folder", "path"), ["folder", "path"], "left_semi")
+    names = landing.ordered_files(late)
+    if not names:
+        return "no late files"
+    shared_folder(store.spark)
+    persons = affected_persons(links, late).checkpoint(eager=True)
+    stored = store.current(CROSSWALK_SCHEMA)
+    kept = stored.where(F.col(identity.PERSON).isNull()).unionByName(
+        stored.where(F.col(identity.PERSON).isNotNull())
+        .join(broadcast_if_small(persons), identity.PERSON, "left_anti"))
+    rebuilt = identity.crosswalk_of_persons(persons, landing.rows_of_files(links, files), institutions)
+    store.commit(kept.unionByName(rebuilt).select(*CROSSWALK_SCHEMA.fieldNames()), REPAIR,
+                 batch_id(REPAIR, names, _base_snapshot(store)), run_date=run_date or _dt.date.today(),
+                 number_of_files=len(names))
+    return "repaired"
 
 
 def file_batch_id(path: str, file_time_ms) -> str:

@@ -50,11 +50,13 @@ def source_codes(institutions: DataFrame) -> DataFrame:
 
 
 def newest_link_state(links: DataFrame, sources: Sequence[int] | None = CROSSWALK_SOURCES,
-                      live=None) -> DataFrame:
+                      live=None, within: Sequence[str] = ()) -> DataFrame:
     """One row per link with ``Last_Modified`` and whether it is current.
 
     ``live`` is the predicate a newest version must satisfy (default: active
-    and insert/update).  Columns: the link, Last_Modified, is_current.
+    and insert/update).  With ``within``, such as the delivering file, links
+    are judged among the rows that agree there.  Columns: those of
+    ``within``, the link, Last_Modified, is_current.
     """
     live = is_live_link() if live is None else live
     t = F.col(VERSION_TIME)
@@ -62,27 +64,27 @@ def newest_link_state(links: DataFrame, sources: Sequence[int] | None = CROSSWAL
         # The source is part of the link key, so filtering it before the
         # newest-version test is exact (and reaches the Parquet scan).
         links = links.where(F.col(SOURCE).isin(*sources))
-    per_link = links.groupBy(*LINK).agg(
+    per_link = links.groupBy(*within, *LINK).agg(
         F.max(t).alias("Last_Modified"),
         F.max(F.when(live, t)).alias("__live_max"),
         F.max(live.cast("int")).alias("__any_live"))
     current = F.when(F.col("Last_Modified").isNull(), F.col("__any_live") == 1) \
         .otherwise(F.coalesce(F.col("__live_max") == F.col("Last_Modified"), F.lit(False)))
-    return per_link.select(*LINK, "Last_Modified", current.alias("is_current"))
+    return per_link.select(*within, *LINK, "Last_Modified", current.alias("is_current"))
 
 
 def current_links(links: DataFrame, institutions: DataFrame,
-                  sources: Sequence[int] = CROSSWALK_SOURCES) -> DataFrame:
+                  sources: Sequence[int] = CROSSWALK_SOURCES, within: Sequence[str] = ()) -> DataFrame:
     """Current live version of every link in ``sources``, with its source code.
 
-    Columns: MVIPersonICN, InstitutionCode, MVIInstitutionSID,
+    Columns: those of ``within``, MVIPersonICN, InstitutionCode, MVIInstitutionSID,
     TreatingFacilityPersonIdentifier, Last_Modified (one row per link).
     """
-    state = newest_link_state(links, sources).where("is_current")
+    state = newest_link_state(links, sources, within=within).where("is_current")
     dim = source_codes(institutions)
     joined = state.join(dim, state[SOURCE] == dim["__sid"], "left")
     return joined.select(
-        F.col(PERSON), F.col("InstitutionCode"),
+        *within, F.col(PERSON), F.col("InstitutionCode"),
         F.col(SOURCE).alias("MVIInstitutionSID"), F.col(LOCAL_ID),
         F.col("Last_Modified"))
 
@@ -91,21 +93,21 @@ CURRENT_LINK_COLUMNS = [PERSON, "InstitutionCode", "MVIInstitutionSID", LOCAL_ID
                         "Last_Modified"]
 
 
-def with_ambiguity_counts(current: DataFrame) -> DataFrame:
+def with_ambiguity_counts(current: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Current links with ``person_link_count`` and ``local_id_link_count``.
 
     ``person_link_count``: current links of the same non-NULL person and
     source (NULL for a NULL person).  ``local_id_link_count``: current links
     of the same non-NULL local id and source (NULL for a NULL local id).
-    Both are counted on the same input, once.
+    Both are counted on the same input, once, among rows that agree in ``within``.
     """
     sid = "MVIInstitutionSID"
-    by_person = (current.where(F.col(PERSON).isNotNull()).groupBy(PERSON, sid)
+    by_person = (current.where(F.col(PERSON).isNotNull()).groupBy(*within, PERSON, sid)
                  .agg(F.count(F.lit(1)).alias("person_link_count")))
-    by_local = (current.where(F.col(LOCAL_ID).isNotNull()).groupBy(sid, LOCAL_ID)
+    by_local = (current.where(F.col(LOCAL_ID).isNotNull()).groupBy(*within, sid, LOCAL_ID)
                 .agg(F.count(F.lit(1)).alias("local_id_link_count")))
-    return (current.join(by_person, [PERSON, sid], "left")
-            .join(by_local, [sid, LOCAL_ID], "left"))
+    return (current.join(by_person, [*within, PERSON, sid], "left")
+            .join(by_local, [*within, sid, LOCAL_ID], "left"))
 
 
 def _is_ambiguous() -> F.Column:
@@ -113,9 +115,9 @@ def _is_ambiguous() -> F.Column:
             | F.coalesce(F.col("local_id_link_count") > 1, F.lit(False)))
 
 
-def unambiguous_links(current: DataFrame) -> DataFrame:
-    """Current links that are one-to-one within their source."""
-    flagged = with_ambiguity_counts(current)
+def unambiguous_links(current: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Current links that are one-to-one within their source (and ``within``)."""
+    flagged = with_ambiguity_counts(current, within)
     return flagged.where(~_is_ambiguous()).select(*current.columns)
 
 
@@ -160,13 +162,44 @@ def crosswalk_rebuild(links: DataFrame, institutions: DataFrame) -> DataFrame:
     return crosswalk_from_current(current_links(links, institutions))
 
 
-def slot_links(links: DataFrame, institutions: DataFrame) -> DataFrame:
+def slot_links(links: DataFrame, institutions: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Unambiguous current links of a batch as (person, code, value) rows."""
-    unamb = unambiguous_links(current_links(links, institutions))
-    return unamb.select(F.col(PERSON), F.col("InstitutionCode").alias("code"),
+    unamb = unambiguous_links(current_links(links, institutions, within=within), within)
+    return unamb.select(*within, F.col(PERSON), F.col("InstitutionCode").alias("code"),
                         F.col(LOCAL_ID).alias("value"))
 
 
+def last_slot_links(links: DataFrame, institutions: DataFrame, files: DataFrame) -> DataFrame:
+    """What several files set, applied one after another, as (person, code, value) rows.
+
+    Current links and ambiguity are judged within each file.  Of a person's
+    values for one code that of the last file stays; ``files`` gives their
+    ``path`` and ``modificationTime``, and equal times go by path.  Links
+    without a person all stay.
+    """
+    each = slot_links(links, institutions, within=["source_file"])
+    times = broadcast_if_small(files.select(F.col("path").alias("source_file"), "modificationTime").distinct())
+    placed = each.join(times, "source_file")
+    last = placed.where(F.col(PERSON).isNotNull()).groupBy(PERSON, "code").agg(
+        F.max_by(F.struct("value"), F.struct("modificationTime", "source_file")).alias("set"))
+    return last.select(PERSON, "code", "set.value").unionByName(
+        placed.where(F.col(PERSON).isNull()).select(PERSON, "code", "value"))
+
+
+def crosswalk_of_persons(persons: DataFrame, links: DataFrame, institutions: DataFrame) -> DataFrame:
+    """The rows that a rebuild from ``links`` has for ``persons``.
+
+    Only the links of these persons, and those that share a local id with
+    them, are put together: no other link bears on the result.
+    """
+    wanted = broadcast_if_small(persons.select(PERSON).distinct())
+    own = links.join(wanted, PERSON, "left_semi")
+    ids = broadcast_if_small(own.where(F.col(LOCAL_ID).isNotNull()).select(SOURCE, LOCAL_ID).distinct())
+    rows = links.join(ids, [SOURCE, LOCAL_ID], "left_semi").select(*links.columns).unionByName(
+        own.where(F.col(SOURCE).isNotNull() & F.col(LOCAL_ID).isNull()).select(*links.columns))
+    return crosswalk_rebuild(rows, institutions).join(wanted, PERSON, "left_semi")
+
+
 def crosswalk_apply_batch(crosswalk: DataFrame, batch_links: DataFrame,
                           institutions: DataFrame) -> DataFrame:
     """Apply one batch of link-log rows to a stored crosswalk, slot by slot.

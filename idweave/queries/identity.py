@@ -156,3 +156,12 @@ def crosswalk_slot_history(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      T.read_table(spark, tables_dir, T.LANDING_FILES))
     return history.slot_history(store, CROSSWALK_SCHEMA, identity.PERSON, list(identity.SLOTS),
                                 job=crosswalk_job.JOB)
+
+
+def crosswalk_late_file_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored crosswalk with the persons recomputed whom files affect that
+    arrived too late for the ledger watermark."""
+    store = adopted_crosswalk_store(spark, tables_dir)
+    crosswalk_job.repair_late_files(store, _links(spark, tables_dir), _inst(spark, tables_dir),
+                                    T.read_table(spark, tables_dir, T.LANDING_FILES), run_date=RUN_DATE)
+    return store.current(CROSSWALK_SCHEMA)

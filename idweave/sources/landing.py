@@ -6,18 +6,25 @@ folder with Spark's ``binaryFile`` source (:func:`list_folder`).  Incremental
 jobs read the files strictly newer than their recorded watermark; a file that
 arrives with a time at or before the watermark is never read.
 
-In the tables folder each fed table carries ``source_file``, the path of the
-file that delivered the row, so "reading a set of files" is a semi join of
-the rows with the selected paths.
+The rows of a selection come from one of two places.  A job that is given an
+opener (:func:`parquet_opener`) reads the selected files and no others.  Where
+the feed is kept as one table that carries ``source_file``, the path of the
+file that delivered each row, a semi join with the selected paths finds them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from idweave.operators.joins import broadcast_if_small
 
+Opener = Callable[[list[str]], DataFrame]
+
 
 def list_folder(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     """List a folder's files as a manifest (path, folder, modificationTime, size).
@@ -57,12 +64,33 @@ def newest_time(files: DataFrame):
     return files.agg(F.max("modificationTime")).first()[0]
 
 
-def rows_of_files(rows: DataFrame, files: DataFrame,
+def parquet_opener(spark: SparkSession, schema: StructType,
+                   place: Callable[[str], str] = str) -> Opener:
+    """Reads listed Parquet files, with their listed path in ``source_file``.
+
+    ``place`` turns a listed path into the one to open; by default they are
+    the same.  Files that are not asked for are never touched.
+    """
+    fields = StructType([f for f in schema.fields if f.name != "source_file"])
+
+    def open_files(paths: list[str]) -> DataFrame:
+        if not paths:
+            return spark.createDataFrame([], fields).withColumn("source_file", F.lit(None).cast("string"))
+        parts = [spark.read.schema(fields).parquet(place(path)).withColumn("source_file", F.lit(path))
+                 for path in paths]
+        return reduce(DataFrame.unionByName, parts)
+    return open_files
+
+
+def rows_of_files(rows: DataFrame | Opener, files: DataFrame,
                   file_col: str = "source_file") -> DataFrame:
-    """Rows delivered by the given files (semi join on the file path).
+    """Rows delivered by the given files.
 
+    An opener reads just these files; a table is joined with their paths.
     The manifest side is broadcast only after its size is checked.
     """
+    if not isinstance(rows, DataFrame):
+        return rows([path for path, _ in ordered_files(files)])
     paths = broadcast_if_small(files.select(F.col("path").alias("__path")).distinct())
     return rows.join(paths, rows[file_col] == paths["__path"], "left_semi")
 

@@ -15,14 +15,16 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from idweave.functions.columns import int_id, ts_lit, zero_pad3
-from idweave.operators.joins import combine_single_rows
+from idweave.operators.joins import broadcast_if_small, combine_single_rows
 from idweave.operators.merge import upsert, upsert_counters
 from idweave.operators.versions import keep_greatest, keep_untied_greatest
-from idweave.sources.schemas import RATING_STAGING_SCHEMA, RATING_UPDATES_SCHEMA, conform
+from idweave.plans import identity
+from idweave.sources.schemas import (CROSSWALK_SCHEMA, RATING_STAGING_SCHEMA,
+                                     RATING_UPDATES_SCHEMA, conform)
 from idweave.sources.store import TableStore
 
 JOB = "rating"
@@ -140,6 +142,61 @@ def run_rating(store: TableStore, updates: DataFrame, crosswalk: DataFrame,
     return "updated"
 
 
+def refresh(store: TableStore, crosswalks: TableStore, links: DataFrame, institutions: DataFrame,
+            seed: DataFrame, flags: DataFrame, updates: DataFrame, run_date: _dt.date | None = None) -> None:
+    """Recreate the rating table from the raw feeds: crosswalk, seed, then the spool.
+
+    The fresh crosswalk is committed first and read back, so that both later
+    steps use the same one.  Nothing stored before bears on the result: both
+    stores get new snapshots, and refreshing again gives the same table.
+    """
+    run_date = run_date or _dt.date.today()
+    run = f"{JOB}_refresh|{run_date}|{store.next_seq()}"
+    crosswalks.commit(identity.crosswalk_rebuild(links, institutions).select(*CROSSWALK_SCHEMA.fieldNames()),
+                      f"{JOB}_crosswalk", run, run_date=run_date)
+    crosswalk = crosswalks.current(CROSSWALK_SCHEMA)
+    store.commit(seed_load(seed, crosswalk, flags).select(*STAGING_COLUMNS), "rating_seed", f"{run}|seed",
+                 run_date=run_date)
+    table, source = _persisted_update(store.current(RATING_STAGING_SCHEMA), updates, crosswalk, UPDATE_TIME)
+    try:
+        store.commit(table, JOB, run, run_date=run_date)
+    finally:
+        source.unpersist()
+
+
+RATING = ("CMBNED_DEGREE_DSBLTY", "DSBL_TYP_CD")
+
+
+def history_periods(updates: DataFrame) -> DataFrame:
+    """Each participant's rating over time as periods without gap or overlap.
+
+    A rating is the pair of percentage and type, NULL equal to NULL.  Dates
+    that aren't calendar dates, and dates on which a participant has
+    different ratings, are skipped.  Equal ratings that follow each other are
+    one period, with the number of their dates in ``decisions``.  Repeated
+    rows are gathered before any row is sorted, so a participant has at most
+    one row per calendar day in the windows.
+    """
+    number = F.col(DECISION_DATE)
+    day = F.when(number.between(10000101, 99991231),
+                 F.try_to_timestamp(number.cast("string"), F.lit("yyyyMMdd")).cast("date"))
+    rating = F.struct(*RATING)
+    days = (updates.select(PARTICIPANT, day.alias("day"), rating.alias("rating"))
+            .where(F.col(PARTICIPANT).isNotNull() & F.col("day").isNotNull())
+            .groupBy(PARTICIPANT, "day").agg(F.min("rating").alias("rating"), F.max("rating").alias("other"))
+            .where(F.col("rating").eqNullSafe(F.col("other"))))
+    in_time = Window.partitionBy(PARTICIPANT).orderBy("day")
+    before = F.lag("rating").over(in_time)
+    starts = days.select(
+        PARTICIPANT, "day", "rating", F.row_number().over(in_time).alias("nth"),
+        F.count(F.lit(1)).over(Window.partitionBy(PARTICIPANT)).alias("days"),
+        before.eqNullSafe(F.col("rating")).alias("goes_on")).where("nth = 1 or not goes_on")
+    return starts.select(
+        PARTICIPANT, F.col("day").alias("valid_from"), F.date_sub(F.lead("day").over(in_time), 1).alias("valid_to"),
+        *[F.col("rating")[c].alias(c) for c in RATING],
+        (F.coalesce(F.lead("nth").over(in_time), F.col("days") + 1) - F.col("nth")).cast("bigint").alias("decisions"))
+
+
 def tied_participants(updates: DataFrame) -> DataFrame:
     """Participants whose newest spool rows tie."""
     rows = spool(updates).where(F.col(PARTICIPANT).isNotNull())
@@ -197,6 +254,23 @@ def identity_mismatch(staging: DataFrame, crosswalk: DataFrame) -> DataFrame:
                     ).where(F.col("kind").isNotNull())
 
 
+def rekey(staging: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """The rating table with EDIPIs and persons as the crosswalk now links them.
+
+    A row with a person gets the EDIPI that the person owns; where the person
+    owns none, an EDIPI that is someone else's is cleared and any other stays.
+    A row with an EDIPI alone gets its owner.  No row is added or lost.
+    """
+    owners = broadcast_if_small(crosswalk.where("MVIPersonICN IS NOT NULL AND edipi IS NOT NULL").select(
+        F.col("MVIPersonICN").alias("__person"), F.col("edipi").alias("__owned")))
+    own = owners.select(F.col("__person").alias("__icn"), F.col("__owned").alias("__own"))
+    joined = staging.join(own, F.col("ICN") == F.col("__icn"), "left").join(
+        owners, staging["edipi"] == F.col("__owned"), "left")
+    edipi = F.when(F.col("ICN").isNull(), staging["edipi"]).otherwise(F.coalesce(
+        "__own", F.when(F.col("__person").isNull() | (F.col("__person") == F.col("ICN")), staging["edipi"])))
+    return joined.withColumns({"edipi": edipi, "ICN": F.coalesce("ICN", "__person")}).select(*staging.columns)
+
+
 def percentage_summary(staging: DataFrame) -> DataFrame:
     """Rating table per combined percentage: rows, rows without EDIPI, people."""
     return staging.groupBy(F.col("SC_Combined_Disability_Percentage").alias("percentage")).agg(

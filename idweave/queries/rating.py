@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from idweave.functions.columns import ts_lit
 from idweave.operators.compare import bag_diff
 from idweave.plans import rating
-from idweave.plans.audit import extract_since
+from idweave.plans.audit import combined_status, extract_since
 from idweave.queries.identity import rebuilt_crosswalk, unambiguous_person_links
 from idweave.session import new_work_folder
 from idweave.sources import tables as T
@@ -121,3 +121,30 @@ def rating_flags_identity_match(spark: SparkSession, tables_dir: str) -> DataFra
                               _t(spark, tables_dir, T.CROSSWALK),
                               _t(spark, tables_dir, T.RATING_UPDATES))
     return links
+
+
+def rating_history_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each participant's rating over time as dated periods."""
+    return rating.history_periods(_t(spark, tables_dir, T.RATING_UPDATES))
+
+
+def rating_refresh_from_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recreate the rating table from the link log, seed, flag extract and spool."""
+    store, crosswalks = (TableStore(spark, new_work_folder(spark, name)) for name in ("rating", "crosswalk"))
+    rating.refresh(store, crosswalks, *[_t(spark, tables_dir, name) for name in (
+        T.LINK_LOG, T.INSTITUTIONS, T.RATING_SEED, T.RATING_FLAGS, T.RATING_UPDATES)], run_date=RUN_DATE)
+    return store.current(RATING_STAGING_SCHEMA)
+
+
+def rating_staging_rekey(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored rating table with EDIPIs corrected by a crosswalk rebuild, written as a new snapshot."""
+    store = TableStore(spark, new_work_folder(spark, "rating"))
+    store.adopt(T.table_path(tables_dir, T.RATING_STAGING))
+    store.commit(rating.rekey(store.current(RATING_STAGING_SCHEMA), rebuilt_crosswalk(spark, tables_dir)),
+                 "rating_rekey", "rekey", run_date=RUN_DATE)
+    return store.current(RATING_STAGING_SCHEMA)
+
+
+def combined_status_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record per EDIPI with its caregiver status and disability rating."""
+    return combined_status(_t(spark, tables_dir, T.CAREGIVER_STAGING), _t(spark, tables_dir, T.RATING_STAGING))

@@ -15,7 +15,6 @@ file that delivered each row, a semi join with the selected paths finds them.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,21 +63,16 @@ def newest_time(files: DataFrame):
     return files.agg(F.max("modificationTime")).first()[0]
 
 
-def parquet_opener(spark: SparkSession, schema: StructType,
-                   place: Callable[[str], str] = str) -> Opener:
-    """Reads listed Parquet files, with their listed path in ``source_file``.
+def parquet_opener(spark: SparkSession, schema: StructType, place: Callable[[str], str] = str) -> Opener:
+    """Reads listed Parquet files by a declared schema and touches no other file.
 
     ``place`` turns a listed path into the one to open; by default they are
-    the same.  Files that are not asked for are never touched.
+    the same.
     """
-    fields = StructType([f for f in schema.fields if f.name != "source_file"])
-
     def open_files(paths: list[str]) -> DataFrame:
         if not paths:
-            return spark.createDataFrame([], fields).withColumn("source_file", F.lit(None).cast("string"))
-        parts = [spark.read.schema(fields).parquet(place(path)).withColumn("source_file", F.lit(path))
-                 for path in paths]
-        return reduce(DataFrame.unionByName, parts)
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(*map(place, paths))
     return open_files
 
 

@@ -8,6 +8,7 @@ Catalyst, so callers select only what they use.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,3 +61,27 @@ def read_csv_inferred(spark: SparkSession, paths) -> DataFrame:
     """Read CSV with a header, inferring column types (one extra pass)."""
     return spark.read.csv(list(paths) if not isinstance(paths, str) else paths,
                           header=True, inferSchema=True)
+
+
+# Quotes inside a value are doubled, so a backslash is an ordinary character.
+_EXACT_CSV = {"header": "false", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
+              "ignoreTrailingWhiteSpace": "false", "lineSep": "\n", "encoding": "UTF-8"}
+
+
+def write_csv_exact(rows: DataFrame, path: str) -> None:
+    """Write headerless CSV from which :func:`read_csv_exact` gets every value back.
+
+    NULL is an empty field and empty text a pair of quotes.
+    """
+    rows.write.options(**_EXACT_CSV, nullValue="", emptyValue='""', quoteAll="false").csv(path)
+
+
+def read_csv_exact(spark: SparkSession, paths, schema) -> DataFrame:
+    """Read headerless CSV by position: blanks, quotes, backslashes and line breaks survive.
+
+    The reader takes one text for NULL wherever it stands, so it is given a
+    text that was made up for this call and that no file can hold.
+    """
+    return (spark.read.schema(schema)
+            .options(**_EXACT_CSV, nullValue=uuid.uuid4().hex, emptyValue="", multiLine="true", mode="FAILFAST")
+            .csv(list(paths) if not isinstance(paths, str) else paths))

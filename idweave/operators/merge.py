@@ -111,6 +111,39 @@ def upsert(target: DataFrame, source: DataFrame, key: str,
     return kept.unionByName(replaced).unionByName(inserted)
 
 
+def first_conflict(target: DataFrame, sources: DataFrame, key: str, order: str) -> tuple[int, list] | None:
+    """The first of several upserts that would fail, and some of its keys; None if all go through.
+
+    ``sources`` holds the source rows of all upserts, and ``order`` numbers
+    them.  One fails if it has several rows for a key that the target or an
+    upsert before it holds.
+    """
+    rows = sources.where(F.col(key).isNotNull()).groupBy(key, order).agg(F.count(F.lit(1)).alias("__n"))
+    firsts = rows.groupBy(key).agg(F.min(order).alias("__first"), F.max("__n").alias("__most")).where("__most > 1")
+    held = target.select(key).join(broadcast_if_small(firsts.select(key)), key, "left_semi").distinct()
+    several = rows.where("__n > 1").join(firsts, key).join(held.withColumn("__held", F.lit(True)), key, "left")
+    failing = several.where(F.col("__held") | (F.col(order) > F.col("__first"))).select(order, key)
+    found = failing.orderBy(order, key).limit(20).collect()
+    return (found[0][0], [r[1] for r in found if r[0] == found[0][0]]) if found else None
+
+
+def compose_upserts(sources: DataFrame, key: str, order: str) -> DataFrame:
+    """One merge source that does what several do one after another.
+
+    For each key the last upsert that has it counts.  Where a key is new and
+    the first upsert inserts several rows, later ones replace each of them.
+    Rows with a NULL key are inserted by every upsert.  None may be one that
+    fails, see :func:`first_conflict`.
+    """
+    named = sources.where(F.col(key).isNotNull())
+    ends = (named.groupBy(key, order).agg(F.count(F.lit(1)).alias("__n")).groupBy(key)
+            .agg(F.min(F.struct(order, "__n")).alias("__first"), F.max(order).alias("__last")))
+    last = named.join(ends, key).where(F.col(order) == F.col("__last"))
+    copies = F.when(F.col("__first")[order] < F.col("__last"), F.col("__first.__n")).otherwise(1).cast("int")
+    return last.withColumn("__copy", F.explode(F.array_repeat(F.lit(0), copies))).select(
+        *sources.columns).unionByName(sources.where(F.col(key).isNull())).drop(order)
+
+
 def upsert_counters(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """One-row summary of what :func:`upsert` would do.
 

@@ -164,6 +164,18 @@ class TableStore:
         self._write_ledger(seq, self.spark.createDataFrame(row, LEDGER_SCHEMA))
         return path
 
+    def commit_files(self, df: DataFrame, job: str, files: list[tuple[str, int]]) -> str:
+        """Write ``df`` as the new snapshot, then one ledger row for each applied file.
+
+        ``files`` holds the batch id and modification time of each, oldest
+        first.  All rows become visible together, with the snapshot.
+        """
+        seq = self.next_seq()
+        path = self._write_snapshot(seq, df)
+        rows = [(job, None, _opt_int(mtime), 1, None, None, batch_id, path) for batch_id, mtime in files]
+        self._write_ledger(seq, self.spark.createDataFrame(rows, LEDGER_SCHEMA))
+        return path
+
     def unfinished(self) -> list[str]:
         """Snapshots written by a run that stopped before its ledger row.
 

@@ -21,11 +21,11 @@ import logging
 import datetime as _dt
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from idweave.functions.columns import (PRIMARY_CAREGIVER, eligible, id_prefix,
-                                       ts_lit)
+from idweave.functions.columns import (ALWAYS_ELIGIBLE_STATUSES, PRIMARY_CAREGIVER, eligible,
+                                       id_prefix, int_id, ts_lit)
 from idweave.operators.merge import conflicting_keys, upsert, upsert_counters
 from idweave.operators.versions import keep_greatest
 from idweave.plans.identity import PERSON
@@ -230,3 +230,47 @@ def status_summary(staging: DataFrame, as_of) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(elig, F.lit(1))).alias("eligible_rows"),
         F.count_distinct("EDIPI").alias("edipis"))
+
+
+def veteran_ratings(events: DataFrame, crosswalk: DataFrame, periods: DataFrame) -> DataFrame:
+    """Each event with the ratings that its veteran held on the day it was created.
+
+    ``periods`` are those of :func:`idweave.plans.rating.history_periods`.
+    Equal events count once; one without a rating in force keeps one row.
+    """
+    event = events.distinct().select(
+        "Id", id_prefix("Caregiver_ICN__c").alias("CG_ICN"), id_prefix("Veteran_ICN__c").alias("Veteran_ICN"),
+        "Caregiver_Status__c", F.to_date("CreatedDate").alias("event_date"))
+    participants = crosswalk.select(F.col(PERSON).alias("__veteran"), int_id("participant_id").alias("PTCPNT_ID")
+                                    ).distinct()
+    held = participants.join(periods, "PTCPNT_ID")
+    in_force = ((F.col("Veteran_ICN") == F.col("__veteran")) & (F.col("valid_from") <= F.col("event_date"))
+                & (F.col("valid_to").isNull() | (F.col("valid_to") >= F.col("event_date"))))
+    return event.join(held, in_force, "left").select(
+        *event.columns, "PTCPNT_ID", "valid_from", "CMBNED_DEGREE_DSBLTY", "DSBL_TYP_CD")
+
+
+def month_end_census(events: DataFrame) -> DataFrame:
+    """Cases per status at the end of every month, those without news that month included.
+
+    A case is a caregiver and a veteran and stands at its newest event so
+    far.  Only its last event of each month enters the window that finds how
+    long it held, so a case has at most one row per month there.
+    """
+    status = ["CreatedDate", "LastModifiedDate", "Id", "Caregiver_Status__c", "Benefits_End_Date__c"]
+    rows = events.where("CreatedDate IS NOT NULL AND Caregiver_ICN__c IS NOT NULL AND Veteran_ICN__c IS NOT NULL")
+    monthly = rows.groupBy(
+        id_prefix("Caregiver_ICN__c").alias("caregiver"), id_prefix("Veteran_ICN__c").alias("veteran"),
+        F.trunc(F.to_date("CreatedDate"), "month").alias("month")).agg(F.max(F.struct(*status)).alias("at"))
+    last_month = rows.agg(F.trunc(F.to_date(F.max("CreatedDate")), "month")).first()[0]
+    until = F.coalesce(F.add_months(F.lead("month").over(
+        Window.partitionBy("caregiver", "veteran").orderBy("month")), -1), F.lit(last_month).cast("date"))
+    standing = monthly.withColumn("until", until).select(
+        "caregiver", F.col("at.Caregiver_Status__c"), F.col("at.Benefits_End_Date__c").alias("ends"),
+        F.explode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH"))).alias("month")).withColumn(
+        "month_end", F.last_day("month"))
+    eligible_then = (F.coalesce(F.col("Caregiver_Status__c").isin(*ALWAYS_ELIGIBLE_STATUSES), F.lit(False))
+                     | F.col("ends").isNull() | (F.col("ends") >= F.col("month_end")))
+    return standing.groupBy("month_end", "Caregiver_Status__c").agg(
+        F.count(F.lit(1)).alias("cases"), F.count_distinct("caregiver").alias("caregivers"),
+        F.count_if(eligible_then).alias("eligible"))

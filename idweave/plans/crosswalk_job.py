@@ -59,7 +59,7 @@ def run_crosswalk(store: TableStore, links: DataFrame | landing.Opener, institut
 
     With ``validate_sources`` the job first stops (``SourceDimensionError``)
     when an in-scope source has a NULL code or shares its exact code with
-    another in-scope source, either of which would corrupt the slot pivot.
+    another source, either of which would corrupt the slot pivot.
 
     ``links`` opens listed link-log files, so that an update reads the new
     ones only, or is a table of their rows carrying ``source_file``; the manifest

@@ -157,16 +157,16 @@ def check_source_dimension(institutions: DataFrame, sources: Sequence[int],
                            problems: Sequence[str] = ("null code",)) -> None:
     """Stop a crosswalk job when an in-scope source has one of ``problems``.
 
-    Also stops when two in-scope sources carry exactly the same code, which
-    would put two local ids in one slot.
+    Also stops when an in-scope source shares its exact code with any other
+    source, which would put local ids of both in one slot.
     """
     found = (institution_code_problems(institutions)
              .where(F.col("MVIInstitutionSID").isin(*sources) & F.col("problem").isin(*problems))
              .limit(20).collect())
-    dup = (institutions.where(F.col("MVIInstitutionSID").isin(*sources)
-                              & F.col("InstitutionCode").isNotNull())
-           .groupBy("InstitutionCode").agg(F.count(F.lit(1)).alias("n"))
-           .where("n > 1").limit(20).collect())
+    dup = (institutions.where(F.col("InstitutionCode").isNotNull())
+           .groupBy("InstitutionCode").agg(F.count(F.lit(1)).alias("n"),
+                                           F.bool_or(F.col("MVIInstitutionSID").isin(*sources)).alias("in_scope"))
+           .where("n > 1 AND in_scope").limit(20).collect())
     if found or dup:
         raise SourceDimensionError(
             f"source dimension problems: {[tuple(r) for r in found]} "

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from idweave.functions.columns import ts_lit
 from idweave.operators.compare import bag_diff
-from idweave.plans import caregiver, owners
+from idweave.plans import caregiver, owners, rating
 from idweave.queries.identity import rebuilt_crosswalk
 from idweave.session import new_work_folder
 from idweave.sources import tables as T
@@ -177,3 +177,15 @@ def caregiver_extract_since(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     return extract_since(T.read_table(spark, tables_dir, T.CAREGIVER_STAGING),
                          ts_lit(EXTRACT_SINCE))
+
+
+def caregiver_event_veteran_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each caregiver event with the disability rating that the veteran held on that day."""
+    return caregiver.veteran_ratings(T.read_table(spark, tables_dir, T.CAREGIVER_EVENTS),
+                                     T.read_table(spark, tables_dir, T.CROSSWALK),
+                                     rating.history_periods(T.read_table(spark, tables_dir, T.RATING_UPDATES)))
+
+
+def caregiver_month_end_census(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Caregiver cases in each status at the end of every month."""
+    return caregiver.month_end_census(T.read_table(spark, tables_dir, T.CAREGIVER_EVENTS))

@@ -15,6 +15,7 @@ file that delivered each row, a semi join with the selected paths finds them.
 from __future__ import annotations
 
 from collections.abc import Callable
+from fnmatch import fnmatch
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,10 +30,23 @@ def list_folder(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     """List a folder's files as a manifest (path, folder, modificationTime, size).
 
     Uses the ``binaryFile`` source, so the listing is done by Spark and only
-    metadata columns are read (file contents are pruned).
+    metadata columns are read (file contents are pruned).  That source gives
+    no rows for empty files, so these are looked up by name.
     """
-    listed = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-              .option("recursiveFileLookup", "true").load(folder))
+    found = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+             .option("recursiveFileLookup", "true").load(folder))
+    listed = found.select("path", "modificationTime", "length")
+    jvm = spark.sparkContext._jvm
+    names = [jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri)).toString() for uri in found.inputFiles()]
+    empty = []
+    for (name,) in spark.createDataFrame([(n,) for n in names], "path string").join(
+            listed, "path", "left_anti").collect():
+        path = jvm.org.apache.hadoop.fs.Path(name)
+        status = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
+        if status.getLen() == 0 and fnmatch(path.getName(), glob):
+            empty.append((name, status.getModificationTime()))
+    listed = listed.unionByName(spark.createDataFrame(empty, "path string, ms long").select(
+        "path", F.timestamp_millis("ms").alias("modificationTime"), F.lit(0).cast("long").alias("length")))
     return listed.select(
         F.col("path"), F.lit(folder).alias("folder"),
         F.unix_millis(F.col("modificationTime")).alias("modificationTime"),

@@ -62,3 +62,11 @@ def test_scans_do_not_grow_with_merges(spark):
     plan = table._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Range (0, 10") == 1
     assert sum(r["a"] == "x" for r in table.collect()) == 3
+
+
+def test_listing_names_empty_files_too(spark, tmp_path):
+    for name, text in (("a b.csv", "x"), ("empty%20.csv", ""), ("empty.txt", "")):
+        (tmp_path / name).write_text(text)
+    got = landing.list_folder(spark, str(tmp_path), "*.csv").collect()
+    assert sorted((r["path"].rsplit("/", 1)[-1], r["size"]) for r in got) == [("a b.csv", 1), ("empty%20.csv", 0)]
+    assert all(r["modificationTime"] > 1_600_000_000_000 for r in got)

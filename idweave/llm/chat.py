@@ -127,7 +127,7 @@ def format_chats(turns: DataFrame, id_col: str = "conv_id", turn_col: str = "tur
     its text.  Roles are read without regard to case and outer blanks; an
     unknown or null role is given a legal one.  Null texts count as empty.
     Turns of the same number, repeated rows too, are kept and ordered by role
-    and text; null numbers come first.  Turns with a null id form one
+    and a hash of the text; null numbers come first.  Turns with a null id form one
     conversation.
     """
     role = F.lower(F.trim(F.coalesce(F.col(role_col), F.lit(""))))
@@ -135,8 +135,9 @@ def format_chats(turns: DataFrame, id_col: str = "conv_id", turn_col: str = "tur
         F.col(id_col).alias("conv_id"), F.col(turn_col).alias("turn"),
         F.when(role.isin(*STATES), role).otherwise("").alias("role"),
         F.coalesce(F.col(text_col), F.lit("")).alias("text"),
-        F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("key"))
-    order = ["key", "turn", "role", "text"]
+        F.coalesce(F.concat(F.lit("="), F.col(id_col).cast("string")), F.lit("")).alias("key"))
+    # Spark samples what it sorts by into its driver, so texts are left out.
+    order = ["key", "turn", "role", F.xxhash64("text")]
     ranged = cut(rows.repartitionByRange(*order).sortWithinPartitions(*order)
                  .withColumn("part", F.spark_partition_id()))
     borders = ranged.select("part", "key", "role").mapInPandas(

@@ -84,7 +84,7 @@ def _shared_runs(places: DataFrame, runs: DataFrame, size: int) -> DataFrame:
 def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS,
                   words_per_hit: int = 20, id_col: str = "doc_id", text_col: str = "text",
                   item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
-    """(doc_id, n_words, n_hit, items, contaminated) of every document.
+    """(doc_id, text_hash, n_words, n_hit, items, contaminated) of every document.
 
     ``n_hit`` counts the words inside any run of ``window`` consecutive words
     that also occurs in an item; an item of fewer words takes part as a
@@ -121,6 +121,6 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WIND
     texts = rows.distinct()
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
     return texts.join(hit, same_text(texts, hit), "left").select(
-        texts["doc_id"], "n_words", n_hit.alias("n_hit"),
+        texts["doc_id"], texts["text_hash"], "n_words", n_hit.alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
         ((n_hit > 0) & (words_per_hit * n_hit >= F.col("n_words"))).alias("contaminated"))

@@ -16,7 +16,7 @@ from re import _parser
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from idweave.llm.text import let, texts_of
+from idweave.llm.text import blocks, combined_before, let, texts_of
 
 # Alternatives that are spelled out before a part of an expression counts as anything.
 MOST_ALTERNATIVES = 64
@@ -113,27 +113,27 @@ def candidates(texts: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 def _spans(text: Column, rule: Rule, order: int) -> Column:
     """(start, nth, kind, end) of the rule's matches, in code points.
 
-    The text between matches and the matches themselves, one after another,
-    tell where each match begins.
+    The lengths of the matches and of the text between them tell where each
+    match begins.
     """
     pattern = F.lit(rule.pattern)
-    matches = F.regexp_extract_all(text, pattern, F.lit(0))
-    parts = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"), matches.alias("match"),
+    parts = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"),
+                         F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"),
                          F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value"))
-    none = F.array().cast("array<struct<start:int,nth:int,kind:string,end:int>>")
-
-    def add(done: Column, part: Column) -> Column:
-        start = done["at"] + F.char_length(part["gap"])
-        end = start + F.coalesce(F.char_length(part["match"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(order).alias("nth"), F.lit(rule.kind).alias("kind"),
-                        end.alias("end"))
-        counts = F.char_length(part["value"]) >= rule.min_length
-        return F.struct(end.alias("at"), F.when(counts, F.concat(done["found"], F.array(span)))
-                        .otherwise(done["found"]).alias("found"))
+    # The text after the last match has none of its own.
+    lengths = F.transform(F.filter(parts, lambda p: p["match"].isNotNull()), lambda p: F.struct(
+        *[F.char_length(p[name]).alias(name) for name in ("gap", "match", "value")]))
+
+    def placed(found: Column) -> Column:
+        before = combined_before(F.transform(found, lambda p: p["gap"] + p["match"]), lambda a, b: a + b)
+        spans = F.zip_with(found, before, lambda p, at: F.struct(
+            (at + p["gap"]).alias("start"), F.lit(order).alias("nth"), F.lit(rule.kind).alias("kind"),
+            (at + p["gap"] + p["match"]).alias("end"), p["value"].alias("length")))
+        return F.transform(F.filter(spans, lambda x: x["length"] >= rule.min_length),
+                           lambda x: F.struct(*[x[name].alias(name) for name in ("start", "nth", "kind", "end")]))
 
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("found")), add,
-                        lambda done: done["found"])
-    return F.when(F.regexp_like(text, pattern), found).otherwise(none)
+    none = F.array().cast("array<struct<start:int,nth:int,kind:string,end:int>>")
+    return F.when(F.regexp_like(text, pattern), let(lengths, placed)).otherwise(none)
 
 
 def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str = "doc_id",
@@ -162,14 +162,24 @@ def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES, id_col:
 
 def redact(text: Column, secrets: Column, mark: str = "[secret]") -> Column:
     """``text`` with each secret, or run of overlapping ones, replaced by ``mark``."""
-    def step(done: Column, span: Column) -> Column:
-        new = span["start"] >= done["at"]
-        gap = F.substring(text, done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
-                        F.when(new, F.concat(done["out"], gap, F.lit(mark))).otherwise(done["out"])
-                        .alias("out"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    clean = F.aggregate(secrets, start, step, lambda done: F.concat(
-        done["out"], F.substring(text, done["at"] + 1, F.char_length(text))))
-    return F.when(F.size(secrets) > 0, clean).otherwise(text)
+    def kept(spans: Column) -> Column:
+        """(first, past) of the text before each secret, and after all."""
+        past = combined_before(F.transform(spans, lambda s: s["end"]), F.greatest)
+        between = F.filter(F.zip_with(spans, past, lambda s, at: F.struct(
+            at.alias("first"), s["start"].alias("past"))), lambda g: g["past"] >= g["first"])
+        rest = F.struct(F.array_max(F.transform(spans, lambda s: s["end"])).alias("first"),
+                        F.char_length(text).alias("past"))
+        return F.concat(between, F.array(rest))
+
+    def piece(whole: Column, first: Column, past: Column) -> Column:
+        return F.substring(whole, first + 1, past - first)
+
+    def of_block(gaps: Column) -> Column:
+        # Finding a place in a text means counting from its start, so each block has a part to itself.
+        first = F.get(gaps, F.lit(0))["first"]
+        own = piece(text, first, F.element_at(gaps, -1)["past"])
+        return let(F.struct(own.alias("text"), first.alias("first")), lambda part: F.transform(
+            gaps, lambda g: piece(part["text"], g["first"] - part["first"], g["past"] - part["first"])))
+
+    pieces = F.flatten(F.transform(let(kept(secrets), blocks), of_block))
+    return F.when(F.size(secrets) > 0, F.array_join(pieces, mark)).otherwise(text)

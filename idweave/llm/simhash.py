@@ -66,7 +66,7 @@ def fingerprints(documents: DataFrame, shingle_words: int = 3, id_col: str = "do
         for at, count in ((i, both.bitwiseAND(F.lit((1 << half) - 1))),
                           (i + half, F.shiftright(both, half))):
             bits = bits.bitwiseOR(F.shiftleft((2 * count > F.col("n")).cast("long"), at))
-    return votes.select("doc_id", bits.alias("fingerprint"))
+    return votes.select("doc_id", "text_hash", bits.alias("fingerprint"))
 
 
 def _distance(a: Column, b: Column) -> Column:
@@ -124,7 +124,7 @@ def links(distinct: DataFrame, max_distance: int = 2) -> DataFrame:
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_distance: int = 2,
                           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, fingerprint, component_id) of every row.
+    """(doc_id, text_hash, fingerprint, component_id) of every row.
 
     ``component_id`` is the least id that can be reached over fingerprints at
     most ``max_distance`` bits apart, the document's own included.  Copies
@@ -142,4 +142,5 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_dist
     least = linked.groupBy("component").agg(F.min("first_id").alias("least_id"))
     labels = joined.join(least, "component", "left").select(
         "fingerprint", F.coalesce("least_id", "first_id").alias("component_id"))
-    return own.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return own.join(labels, "fingerprint").select(
+        "doc_id", "text_hash", "fingerprint", "component_id")

@@ -13,6 +13,8 @@ from idweave.session import shared_folder
 # Runs of characters that separate words: everything in ASCII but letters and digits.
 NOT_IN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 ASCII_BLANKS = r"[\x20\x09-\x0D]+"
+# Elements of a long array that are handled at a time.
+BLOCK = 256
 
 
 def ascii_lower(text: Column) -> Column:
@@ -40,6 +42,32 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+def blocks(values: Column) -> Column:
+    """``values`` cut into arrays of ``BLOCK`` elements; an empty array gives one empty block."""
+    starts = F.sequence(F.lit(0), F.greatest(F.size(values) - 1, F.lit(0)), F.lit(BLOCK))
+    return F.transform(starts, lambda i: F.slice(values, i + 1, BLOCK))
+
+
+def combined_before(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each of ``values``, whole numbers from 0, all earlier ones combined; 0 for the first.
+
+    ``combine`` is a sum, a maximum or the like.  Appending to an array
+    copies it, so this goes block by block, and the time for long arrays
+    grows little faster than their length.
+    """
+    def along(part: Column, start: Column) -> Column:
+        first = F.struct(start.alias("at"), F.array().cast("array<int>").alias("seen"))
+        return F.aggregate(part, first, lambda done, value: F.struct(
+            combine(done["at"], value).alias("at"), F.concat(done["seen"], F.array(done["at"])).alias("seen")),
+            lambda done: done["seen"])
+
+    def over(parts: Column) -> Column:
+        totals = F.transform(parts, lambda part: F.aggregate(part, F.lit(0), lambda a, b: combine(a, b)))
+        return F.flatten(F.zip_with(parts, along(totals, F.lit(0)), along))
+
+    return let(let(values, blocks), over)
+
+
 def once(value: Column) -> Column:
     """``value``, worked out once for each row even if an explode multiplies the row.
 

@@ -180,6 +180,18 @@ def test_secrets_and_their_redaction(spark, empty):
     assert secrets.find_secrets(empty).count() == 0
 
 
+def test_many_secrets_in_one_text(spark):
+    # Invented credentials, more than are handled at a time, some inside others.
+    text = " é ".join(f"{i} token={'0123456789abcdef' * 2}{i % 7}.x" if i % 3 else f"AKIA{'B' * 12} {i}"
+                      for i in range(900))
+    found = secrets.find_secrets(spark.createDataFrame([(1, text)], "doc_id int, text string"))
+    row = found.select("secrets", secrets.redact(F.col("text"), F.col("secrets")).alias("clean")).first()
+    want = [(m.start(), m.end(), kind) for kind, pattern in (
+        ("assign", r"token=[0-9a-f.x]+"), ("access", "AKIAB+"), ("hex", "[0-9a-f]{32,}")) for m in re.finditer(pattern, text)]
+    assert [(s["start"], s["end"], s["kind"]) for s in row["secrets"]] == sorted(want)
+    assert row["clean"] == re.sub(r"token=[0-9a-f.x]+|AKIAB+", "[secret]", text)
+
+
 def test_token_ids_equal_those_of_merging(spark, docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     reference = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=bpe.read_ranks(path),
@@ -261,6 +273,9 @@ def test_chat_repair_is_cheapest_and_legal(spark):
         said = re.findall(r"<\|(\w+)\|>", "".join(r["rendered"] for r in got[i]))
         assert all(b in chat.FOLLOWS[a] for a, b in zip(["", *said], said, strict=False))
     assert [r["action"] for r in got[60]] == ["keep", "merge", "keep"] * 150
+    apart = spark.createDataFrame([("", 0, "user", "a"), (None, 0, "user", "b")],
+                                  "conv_id string, turn int, role string, text string")
+    assert {r["action"] for r in chat.format_chats(apart).collect()} == {"keep"}
     assert chat.format_chats(turns.limit(0)).count() == 0
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from idweave.llm import bpe, decontamination, queries, secrets, simhash, toxicity
@@ -20,9 +20,12 @@ from idweave.session import new_work_folder
 from idweave.sources.tables import read_table
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` but for those whose doc_id is in ``ids``; documents with a null id stay."""
-    return docs.join(broadcast_if_small(cut(ids.select("doc_id").distinct())), "doc_id", "left_anti")
+def _without(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``docs`` but for rows with the id and text of one in ``found``, so that an id may have several texts."""
+    listed = cut(found.select(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash")).distinct())
+    own = F.xxhash64(F.coalesce("text", F.lit("")))
+    return docs.join(broadcast_if_small(listed), (own == F.col("__hash"))
+                     & F.col("doc_id").eqNullSafe(F.col("__id")), "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,9 +36,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that of the least id, of each near-duplicate group."""
-    groups = simhash.near_duplicate_groups(docs, shingle_words=3, max_distance=2)
-    return _without(docs, groups.where("doc_id != component_id"))
+    """One document, that of the least id, of each near-duplicate group.
+
+    Of several texts with that id one stays, and so does one of repeated rows.
+    Where no row of a group has an id, one stays for each fingerprint.
+    """
+    groups = cut(simhash.near_duplicate_groups(docs, shingle_words=3, max_distance=2))
+    least = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    without_id = F.when(F.col("doc_id").isNull(), F.col("fingerprint"))
+    nth = F.row_number().over(Window.partitionBy("doc_id", without_id).orderBy("text_hash"))
+    surplus = groups.where(least).withColumn("nth", nth).where("nth > 1").drop("nth")
+    if groups.count() < docs.count():  # whole texts are only shuffled where rows repeat
+        docs = docs.dropDuplicates(["doc_id", "text"])
+    return _without(docs, groups.where(~least).unionByName(surplus))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from idweave.functions.columns import ts_lit
 from idweave.operators.compare import bag_diff
 from idweave.plans import rating
 from idweave.plans.audit import combined_status, extract_since
+from idweave.plans.trait_links import link_by_traits, link_quality
 from idweave.queries.identity import rebuilt_crosswalk, unambiguous_person_links
 from idweave.session import new_work_folder
 from idweave.sources import tables as T
@@ -19,6 +21,8 @@ from idweave.sources.store import TableStore
 RUN_DATE = _dt.date(2024, 2, 1)
 # Lower bound of the downstream extract.
 EXTRACT_SINCE = "2023-12-01 00:00:00"
+# Least probability at which a link by names and numbers is taken.
+LINK_PROBABILITY = 0.8
 
 
 def _t(spark, d, name):
@@ -123,6 +127,26 @@ def rating_flags_identity_match(spark: SparkSession, tables_dir: str) -> DataFra
     return links
 
 
+def _flags_linked_by_traits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return link_by_traits(_t(spark, tables_dir, T.RATING_FLAGS), _t(spark, tables_dir, T.PERSON_TRAITS))
+
+
+def rating_flags_trait_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each flag row with the person whose recorded names and numbers fit it, for rows without usable ids.
+
+    ``linked_person`` is NULL where no person is likely enough.
+    """
+    links = _flags_linked_by_traits(spark, tables_dir)
+    sure = F.col("link_probability") >= LINK_PROBABILITY
+    return links.select("EDI_PI", "SSN_NBR", "PARTICIPANT_ID", "ICN",
+                        F.when(sure, F.col("linked_person")).alias("linked_person"), "link_probability", "n_candidates")
+
+
+def trait_link_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision and recall of links by names and numbers, judged by the flag rows that have a person id."""
+    return link_quality(_flags_linked_by_traits(spark, tables_dir), "ICN")
+
+
 def rating_history_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each participant's rating over time as dated periods."""
     return rating.history_periods(_t(spark, tables_dir, T.RATING_UPDATES))

@@ -20,6 +20,7 @@ CAREGIVER_EVENTS = "caregiver_events"
 CAREGIVER_SEED = "caregiver_seed"
 RATING_SEED = "rating_seed"
 RATING_FLAGS = "rating_flags"
+PERSON_TRAITS = "person_traits"
 RATING_UPDATES = "rating_updates"
 CROSSWALK = "identity_crosswalk"
 CAREGIVER_STAGING = "caregiver_staging"

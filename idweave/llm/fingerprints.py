@@ -5,7 +5,8 @@ the sum of its paragraphs' vectors, each number modulo 2**32.  So the order
 of paragraphs doesn't matter, and inserting or deleting one means adding or
 subtracting its vector.  The first ``IDENTITY`` numbers come from whole
 paragraphs and tell texts apart.  The others count the hash bits of short
-pieces of each paragraph; from them follows how alike two texts are.
+pieces of each paragraph, a few words each; from them follows how alike two
+texts are.
 """
 
 from __future__ import annotations
@@ -16,37 +17,39 @@ from pyspark.sql import functions as F
 IDENTITY = 8
 BITS = 64
 MODULUS = 1 << 32
-PIECE = r"(?s).{1,24}"
+# A piece ends at certain words or East Asian stops, so an insertion only changes the pieces beside it.
+PIECE = r"(?s).{1,96}?(?:(?<=[a-h])(?= )|(?<=[\u3001\u3002\uFF0C])|\z)|.{96}"
 
 
 def fingerprints(documents: DataFrame, keys: list[str], text_col: str = "text") -> DataFrame:
     """``keys`` and ``fingerprint``, an array of ``IDENTITY + 1 + BITS`` numbers, of every row.
 
     A null text counts as an empty one, which has one empty paragraph.  Equal
-    texts have equal fingerprints; repeated rows each keep their own.
+    texts have equal fingerprints; repeated rows each keep their own.  Keys may
+    have any names but ``fingerprint`` and ones with two leading underscores.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = documents.select(*keys, text.alias("text"), F.monotonically_increasing_id().alias("__row"))
-    paragraphs = rows.select(*keys, "__row", F.explode_outer(F.split("text", "\n")).alias("p"))
+    rows = documents.select(*keys, text.alias("__text"), F.monotonically_increasing_id().alias("__row"))
+    paragraphs = rows.select(*keys, "__row", F.explode_outer(F.split("__text", "\n")).alias("__p"))
     pieces = paragraphs.select(
-        *keys, "__row", "p", F.posexplode_outer(F.regexp_extract_all("p", F.lit(PIECE), F.lit(0)))
-        .alias("nth", "piece")).select(
-        *keys, "__row", F.when(F.coalesce("nth", F.lit(0)) == 0, F.col("p")).alias("p"),
-        F.when(F.col("piece").isNotNull(), F.xxhash64("piece")).alias("h"))
+        *keys, "__row", "__p", F.posexplode_outer(F.regexp_extract_all("__p", F.lit(PIECE), F.lit(0)))
+        .alias("__nth", "__piece")).select(
+        *keys, "__row", F.when(F.coalesce("__nth", F.lit(0)) == 0, F.col("__p")).alias("__p"),
+        F.when(F.col("__piece").isNotNull(), F.xxhash64("__piece")).alias("__h"))
     half = BITS // 2
     low = F.lit(MODULUS - 1)
     sums = []
     for i in range(IDENTITY // 2):
-        h = F.when(F.col("p").isNotNull(), F.xxhash64(F.lit(i), "p"))
-        sums += [F.sum(h.bitwiseAND(low)).alias(f"i{2 * i}"),
-                 F.sum(F.shiftrightunsigned(h, 32)).alias(f"i{2 * i + 1}")]
+        h = F.when(F.col("__p").isNotNull(), F.xxhash64(F.lit(i), "__p"))
+        sums += [F.sum(h.bitwiseAND(low)).alias(f"__i{2 * i}"),
+                 F.sum(F.shiftrightunsigned(h, 32)).alias(f"__i{2 * i + 1}")]
     # Two counters share each long, 32 bits apart.
     pair = F.lit(1 | MODULUS)
-    sums += [F.sum(F.shiftrightunsigned("h", i).bitwiseAND(pair)).alias(f"b{i}") for i in range(half)]
-    total = pieces.groupBy(*keys, "__row").agg(F.count("h").alias("n"), *sums)
+    sums += [F.sum(F.shiftrightunsigned("__h", i).bitwiseAND(pair)).alias(f"__b{i}") for i in range(half)]
+    total = pieces.groupBy(*keys, "__row").agg(F.count("__h").alias("__n"), *sums)
     zero = F.lit(0).cast("long")
-    counts = [F.coalesce(F.col(f"b{i}"), zero) for i in range(half)]
-    numbers = [*[F.col(f"i{i}") for i in range(IDENTITY)], F.col("n"),
+    counts = [F.coalesce(F.col(f"__b{i}"), zero) for i in range(half)]
+    numbers = [*[F.col(f"__i{i}") for i in range(IDENTITY)], F.col("__n"),
                *counts, *[F.shiftright(c, 32) for c in counts]]
     return total.select(*keys, F.array(*[x.bitwiseAND(low) for x in numbers]).alias("fingerprint"))
 

@@ -165,6 +165,49 @@ def test_fingerprints_add_up(spark, docs):
     assert fingerprints.fingerprints(docs, ["doc_id"]).count() == len(rows())
 
 
+def test_fingerprints_equal_sums_of_hashes(spark, docs):
+    def print_of(text):
+        numbers = [0] * (fingerprints.IDENTITY + 1 + fingerprints.BITS)
+        for paragraph in text.split("\n"):
+            for i in range(fingerprints.IDENTITY // 2):
+                seed = xxhash.xxh64_intdigest(i.to_bytes(4, "little"), seed=42)
+                h = xxhash.xxh64_intdigest(paragraph.encode(), seed=seed)
+                numbers[2 * i] += h & (1 << 32) - 1
+                numbers[2 * i + 1] += h >> 32
+            pieces, piece = [], ""
+            for at, letter in enumerate(paragraph):
+                piece += letter
+                ends = letter in "abcdefgh" and paragraph[at + 1:at + 2] == " " or letter in "\u3001\u3002\uff0c"
+                if ends or len(piece) == 96 or at + 1 == len(paragraph):
+                    pieces.append(piece)
+                    piece = ""
+            for piece in pieces:
+                h = xxhash.xxh64_intdigest(piece.encode(), seed=42)
+                numbers[fingerprints.IDENTITY] += 1
+                for bit in range(64):
+                    numbers[fingerprints.IDENTITY + 1 + bit] += h >> bit & 1
+        return [n % (1 << 32) for n in numbers]
+
+    texts = [t or "" for _, t, *_ in rows()] + ["a b\n\n b", "x" * 300 + " a \u4e2d\u6587\u3002\u4e2d", "end a \r"]
+    frame = spark.createDataFrame([*enumerate(texts)], "nth int, text string")
+    got = {r["nth"]: r["fingerprint"] for r in fingerprints.fingerprints(frame, ["nth"]).collect()}
+    assert [got[i] for i in range(len(texts))] == [print_of(t) for t in texts]
+
+
+def test_insertions_leave_fingerprints_alike(spark):
+    rng = np.random.default_rng(8)
+    words = ["".join(rng.choice(list("abdefghilmnorstu"), 5)) for _ in range(2000)]
+    text, stranger = (" ".join(rng.choice(words, 400)) for _ in range(2))
+    inserted = text[:1000] + "x" + text[1000:]
+    texts = [text, "new " + text, inserted, stranger]
+    frame = spark.createDataFrame([*enumerate(texts)], "nth int, text string")
+    prints = fingerprints.fingerprints(frame, ["nth"])
+    own = prints.where("nth = 0").select(F.col("fingerprint").alias("own"))
+    near = {r["nth"]: r["near"] for r in prints.join(F.broadcast(own)).select(
+        "nth", fingerprints.likeness(F.col("own"), F.col("fingerprint")).alias("near")).collect()}
+    assert near[0] == 1.0 and near[1] > 0.9 and near[2] > 0.9 and near[3] < 0.6
+
+
 def test_secrets_and_their_redaction(spark, empty):
     texts = ["é password = 'abcdefgh12' x", "token=secret: abcdefghij", "TOKEN: short", None, "",
              "AKIA" + "B" * 12 + " AKIASHORT", "0123456789abcdef" * 3, "api_key=" + "a1" * 20,

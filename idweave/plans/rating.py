@@ -13,10 +13,12 @@ every run.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from idweave.functions.columns import int_id, ts_lit, zero_pad3
 from idweave.operators.joins import broadcast_if_small, combine_single_rows
@@ -71,15 +73,19 @@ def seed_load(seed: DataFrame, crosswalk: DataFrame, flags: DataFrame,
         ts_lit(seed_time).alias("SDP_Event_Created_Timestamp"))
 
 
-def spool(updates: DataFrame) -> DataFrame:
-    """The spool bound to its declared 42-field layout (plus ``source_file``)."""
-    return conform(updates, RATING_UPDATES_SCHEMA)
+def spool(updates: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The spool bound to its declared 42-field layout (plus ``source_file`` and the columns ``keep``)."""
+    return conform(updates, StructType(RATING_UPDATES_SCHEMA.fields + [updates.schema[c] for c in keep]))
 
 
 def update_source(updates: DataFrame, crosswalk: DataFrame,
-                  batch_time=UPDATE_TIME) -> DataFrame:
-    """Merge source: each participant's single newest rating with crosswalk ids."""
-    newest = keep_untied_greatest(spool(updates), PARTICIPANT, DECISION_DATE)
+                  batch_time=UPDATE_TIME, per: Sequence[str] = ()) -> DataFrame:
+    """Merge source: each participant's single newest rating with crosswalk ids.
+
+    Each value of the ``per`` columns, such as a file's number, gives a source
+    of its own; they are kept.
+    """
+    newest = keep_untied_greatest(spool(updates, per), PARTICIPANT, DECISION_DATE, per)
     xw = _crosswalk_by_participant(crosswalk)
     j = newest.join(xw, F.col(PARTICIPANT) == xw["__pid"], "left")
     return j.select(
@@ -91,7 +97,7 @@ def update_source(updates: DataFrame, crosswalk: DataFrame,
         _null("Individual_Unemployability"), _null("Status_Begin_Date"),
         F.col(DECISION_DATE).cast("string").alias("Status_Last_Update"),
         _null("Status_Termination_Date"),
-        ts_lit(batch_time).alias("SDP_Event_Created_Timestamp"))
+        ts_lit(batch_time).alias("SDP_Event_Created_Timestamp"), *per)
 
 
 def apply_update(target: DataFrame, updates: DataFrame, crosswalk: DataFrame,

@@ -31,3 +31,11 @@ def test_same_table_as_one_file_after_another(spark, seed):
     assert (got and (got[0], sorted(got[1]))) == (failed and (failed[0], sorted(failed[1])))
     done = sources.where(f"nth < {len(files) if got is None else got[0]}")
     assert _rows(upsert(start, compose_upserts(done, "k", "nth"), "k", check=False)) == _rows(table)
+
+
+def test_a_source_too_large_for_the_driver_is_not_broadcast(spark):
+    target = spark.range(10).selectExpr("string(id) AS k", "'old' AS v")
+    source = spark.range(150_000).selectExpr("string(id) AS k", "'new' AS v")
+    table = upsert(target, source, "k")
+    assert "strategy=broadcast" not in table._jdf.queryExecution().logical().toString()
+    assert table.where("v = 'new'").count() == table.count() == 150_000

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from idweave.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small, fits_broadcast
@@ -223,3 +223,47 @@ def merge_slots(wide: DataFrame, links: DataFrame, person: str,
           for s in slots],
         *[F.lit(None).cast(types[c]).alias(c) for c in other_cols])
     return merged.unionByName(orphans).select(*wide.columns)
+
+
+def merge_slots_by_run(wide: DataFrame, links: DataFrame, person: str, slot_codes: Sequence[tuple[str, str]],
+                       run: str, first: int, last: int, code: str = "code", value: str = "value") -> DataFrame:
+    """The tables that several :func:`merge_slots` give one after another, as versions of rows.
+
+    ``links`` holds the links of all merges; the column ``run`` numbers these,
+    from ``first`` to ``last``.  The result has the columns of ``wide`` and
+    ``from_seq`` and ``until_seq``: the first and last merge after which the row stands
+    so.  A row has one version more than merges that touch its person, so the
+    result grows with the links and not with the table times the merges.
+    """
+    slots = [s for s, _ in slot_codes]
+    codes = dict(slot_codes)
+    types = dict((f.name, f.dataType) for f in wide.schema.fields)
+    other_cols = [c for c in wide.columns if c not in (person, *slots)]
+    start, end = F.lit(first).cast("long"), F.lit(last).cast("long")
+    links = links.where(F.col(code).isin(*codes.values())).withColumn(run, F.col(run).cast("long"))
+    sets = links.where(F.col(person).isNotNull()).groupBy(person, run).agg(*[
+        F.max(F.when(F.col(code) == codes[s], F.struct(F.col(value).alias("v")))).alias(f"__{s}") for s in slots])
+    order = Window.partitionBy(person).orderBy(run)
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    since = F.struct(F.col(run).alias("from"), F.coalesce(F.lead(run).over(order) - 1, end).alias("until"),
+                     F.lit(True).alias("is_set"))
+    # Until the first merge that touches a person, its rows stand as they are.
+    before = F.struct(start.alias("from"), (F.col(run) - 1).alias("until"), F.lit(False).alias("is_set"))
+    untouched = F.lag(run).over(order).isNull() & (F.col(run) > start)
+    spans = sets.select(person, *[F.last(f"__{s}", ignorenulls=True).over(so_far).alias(f"__{s}") for s in slots],
+                        F.when(untouched, F.array(before, since)).otherwise(F.array(since)).alias("__spans"))
+    p = spans.select(person, *[f"__{s}" for s in slots], F.explode("__spans").alias("__span")).alias("p")
+    w = wide.where(F.col(person).isNotNull()).alias("w")
+    joined = w.join(p, F.col(f"w.{person}") == F.col(f"p.{person}"), "full").where(
+        F.col(f"w.{person}").isNotNull() | F.col("p.__span.is_set"))
+    merged = joined.select(
+        F.coalesce(F.col(f"w.{person}"), F.col(f"p.{person}")).alias(person),
+        *[F.when(F.col("p.__span.is_set") & F.col(f"p.__{s}").isNotNull(), F.col(f"p.__{s}.v"))
+          .otherwise(F.col(f"w.{s}")).alias(s) for s in slots],
+        *[F.col(f"w.{c}").alias(c) for c in other_cols],
+        F.coalesce("p.__span.from", start).alias("from_seq"), F.coalesce("p.__span.until", end).alias("until_seq"))
+    nobody = wide.where(F.col(person).isNull()).select("*", start.alias("from_seq"), end.alias("until_seq"))
+    orphans = links.where(F.col(person).isNull()).select(
+        F.col(person), *[F.when(F.col(code) == codes[s], F.col(value)).cast(types[s]).alias(s) for s in slots],
+        *[F.lit(None).cast(types[c]).alias(c) for c in other_cols], F.col(run).alias("from_seq"), end.alias("until_seq"))
+    return merged.unionByName(nobody).unionByName(orphans).select(*wide.columns, "from_seq", "until_seq")

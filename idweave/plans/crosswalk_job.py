@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from idweave.functions.columns import CROSSWALK_SOURCES, SLOT_CODES
 from idweave.operators.joins import broadcast_if_small
-from idweave.operators.merge import merge_slots
+from idweave.operators.merge import merge_slots, merge_slots_by_run
 from idweave.plans import identity
 from idweave.plans.landing_reports import late_files
 from idweave.plans.quality import check_source_dimension
@@ -185,31 +185,27 @@ def apply_file_by_file(store: TableStore, links: DataFrame, institutions: DataFr
                        manifest: DataFrame) -> int:
     """Apply each link-log file newer than the store's watermark as its own run.
 
-    Files go in arrival order (time, then path); each commits one snapshot
-    and a ledger row whose batch id names the file, so a rerun skips files
-    already applied.  Only the new files' rows are read, once, and kept for
-    the per-file merges.  Returns the number of files applied.
+    Files go in arrival order (time, then path); each gets a table and a
+    ledger row whose batch id names the file, so a rerun skips files already
+    applied.  The new files' rows are judged file by file but in one plan,
+    and the tables of all runs are written as versions of rows: the cost
+    grows with the rows of the files, not with their number times the
+    table's size.  Returns the number of files applied.
     """
     check_source_dimension(institutions, CROSSWALK_SOURCES)
     files = landing.newer_than(landing.folder_files(manifest, LINK_FOLDER),
                                store.watermark(JOB))
-    chosen = landing.ordered_files(files)
+    chosen = [(path, mtime) for path, mtime in dict.fromkeys(landing.ordered_files(files))
+              if not store.has_batch(file_batch_id(path, mtime))]
     if not chosen:
         return 0
-    batch = landing.rows_of_files(links, files).persist()
-    applied = 0
-    try:
-        for path, mtime in chosen:
-            bid = file_batch_id(path, mtime)
-            if store.has_batch(bid):
-                continue
-            rows = batch.where(F.col("source_file") == F.lit(path))
-            table = identity.crosswalk_apply_batch(store.current(CROSSWALK_SCHEMA), rows,
-                                                   institutions)
-            store.commit(table.select(*CROSSWALK_SCHEMA.fieldNames()), JOB, bid,
-                         run_date=_dt.date.today(), modification_time=mtime,
-                         number_of_files=1)
-            applied += 1
-    finally:
-        batch.unpersist()
-    return applied
+    first = store.next_seq()
+    runs = store.spark.createDataFrame([(path, seq) for seq, (path, _) in enumerate(chosen, first)],
+                                       "source_file string, run long")
+    rows = landing.rows_of_files(links, files).join(broadcast_if_small(runs), "source_file")
+    versions = merge_slots_by_run(
+        store.current(CROSSWALK_SCHEMA), identity.slot_links(rows, institutions, within=["run"]),
+        identity.PERSON, SLOT_CODES, "run", first, first + len(chosen) - 1)
+    store.commit_runs(versions, JOB, [(file_batch_id(path, mtime), mtime) for path, mtime in chosen],
+                      run_date=_dt.date.today())
+    return len(chosen)

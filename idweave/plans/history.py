@@ -1,12 +1,14 @@
 """Value history of a table kept as committed snapshots in a :class:`TableStore`.
 
 Every committed snapshot is read in one scan; each file is tied to its run
-through its folder, so the plan does not grow with the number of runs.
-Slot columns are unpivoted to (key, slot, value) rows, and consecutive runs
-holding the same value (NULL equal to NULL) collapse into one row: the
-classic gaps-and-islands pattern, a window per (key, slot) ordered by run.
-A window partition holds one row per run in which the key is present, so it
-is bounded by the number of runs, not by the table size.
+through its folder, so the plan does not grow with the number of runs.  Of
+runs committed together, each version of a row is read once, with the first
+and last run that hold it.  Slot columns are unpivoted to (key, slot, value)
+rows, and consecutive runs holding the same value (NULL equal to NULL)
+collapse into one row: the classic gaps-and-islands pattern, a window per
+(key, slot) ordered by run.  A window partition holds at most one row per run
+in which the key is present, so it is bounded by the number of runs, not by
+the table size.
 """
 
 from __future__ import annotations
@@ -18,13 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from idweave.operators.joins import broadcast_if_small
-from idweave.sources.store import TableStore
+from idweave.sources.store import FROM_SEQ, UNTIL_SEQ, TableStore
 
 RUNS_SCHEMA = StructType([
     StructField("__dir", StringType(), False),
     StructField("seq", LongType(), False),
     StructField("set_by", StringType(), True),
     StructField("set_at_ms", LongType(), True),
+    StructField("__last", LongType(), False),
 ])
 
 
@@ -55,9 +58,8 @@ def committed_runs(store: TableStore, job: str | None = None
         if prev is not None and prev[3] is not None and (mtime is None or mtime <= prev[3]):
             continue
         runs[seq] = (r["snapshot"], seq, r["batch_id"], None if mtime is None else int(mtime))
-    spark = store.spark
-    return [(*_qualified(spark, p), seq, bid, t) for p, seq, bid, t in
-            (runs[s] for s in sorted(runs))]
+    places = {p: _qualified(store.spark, p) for p in {r[0] for r in runs.values()}}
+    return [(*places[p], seq, bid, t) for p, seq, bid, t in (runs[s] for s in sorted(runs))]
 
 
 def slot_history(store: TableStore, schema: StructType, key: str,
@@ -75,8 +77,12 @@ def slot_history(store: TableStore, schema: StructType, key: str,
     runs = committed_runs(store, job)
     if not runs:
         raise FileNotFoundError(f"no committed snapshot in {store.root}")
+    # The last run of each place: versions of rows say nothing about later runs.
+    last = {p: seq for p, _, seq, *_ in runs}
     run_df = broadcast_if_small(spark.createDataFrame(
-        [(p, seq, bid, t) for p, _, seq, bid, t in runs], RUNS_SCHEMA))
+        [(p, seq, bid, t, last[p]) for p, _, seq, bid, t in runs], RUNS_SCHEMA))
+    together = _qualified(spark, store.versions_dir)[0] + "/"
+    versions = sorted(p for p in last if p.startswith(together))
     # A file belongs to the run whose snapshot is that very file, else to the
     # run whose snapshot folder holds it.
     single = [p for p, is_file, *_ in runs if is_file]
@@ -84,14 +90,21 @@ def slot_history(store: TableStore, schema: StructType, key: str,
     owner = F.regexp_replace(path, "/[^/]*$", "")
     if single:
         owner = F.when(path.isin(*single), path).otherwise(owner)
-    snaps = spark.read.schema(schema).parquet(*[r[0] for r in runs]).select(
+    snaps = spark.read.schema(schema).parquet(*[r[0] for r in runs if r[0] not in versions]).select(
         key, *slots, owner.alias("__file_dir"))
-    rows = (snaps.where(F.col(key).isNotNull())
-            .join(run_df, F.col("__file_dir") == F.col("__dir"))
-            .select(key, "seq", "set_by", "set_at_ms", F.explode(F.array(*[
+    held = snaps.join(run_df, F.col("__file_dir") == F.col("__dir")).withColumn("until", F.col("seq"))
+    if versions:
+        spans = StructType(schema.fields + [StructField(FROM_SEQ, LongType()), StructField(UNTIL_SEQ, LongType())])
+        several = spark.read.schema(spans).parquet(*versions).select(
+            key, *slots, owner.alias("__file_dir"), FROM_SEQ, UNTIL_SEQ)
+        held = held.unionByName(several.join(
+            run_df, (F.col("__file_dir") == F.col("__dir")) & (F.col(FROM_SEQ) == F.col("seq"))).withColumn(
+            "until", F.least(UNTIL_SEQ, "__last")).drop(FROM_SEQ, UNTIL_SEQ))
+    rows = (held.where(F.col(key).isNotNull())
+            .select(key, "seq", "until", "set_by", "set_at_ms", F.explode(F.array(*[
                 F.struct(F.lit(s).alias("slot"), F.col(s).cast("string").alias("value"))
                 for s in slots])).alias("__s"))
-            .select(key, "seq", "set_by", "set_at_ms", "__s.slot", "__s.value"))
+            .select(key, "seq", "until", "set_by", "set_at_ms", "__s.slot", "__s.value"))
     order = Window.partitionBy(key, "slot").orderBy("seq")
     prev = F.lag(F.struct("value")).over(order)
     starts = prev.isNull() | ~prev["value"].eqNullSafe(F.col("value"))
@@ -100,7 +113,7 @@ def slot_history(store: TableStore, schema: StructType, key: str,
     marked = rows.withColumn("__island", island)
     return (marked.groupBy(key, "slot", "__island")
             .agg(F.min(F.struct("seq", "set_by", "set_at_ms", "value")).alias("__first"),
-                 F.max("seq").alias("last_seq"), F.count(F.lit(1)).alias("runs_held"))
+                 F.max("until").alias("last_seq"), F.sum(F.col("until") - F.col("seq") + 1).alias("runs_held"))
             .select(key, "slot", F.col("__first.value").alias("value"),
                     F.col("__first.seq").alias("first_seq"), "last_seq",
                     F.col("runs_held").cast("bigint").alias("runs_held"),

@@ -147,7 +147,7 @@ def crosswalk_slot_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per person and slot, each value the slot held across crosswalk runs.
 
     Starts from the stored crosswalk and its run history, applies every
-    later link-log file as its own run (one committed snapshot per file),
+    later link-log file as its own run (one committed table per file),
     then lists for each (person, slot) the islands of consecutive runs that
     held one value, with the run that set it.  For audits of slot drift.
     """

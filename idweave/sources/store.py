@@ -1,8 +1,9 @@
 """Maintained tables as immutable snapshots made current by a ledger.
 
-A :class:`TableStore` is a folder with two parts::
+A :class:`TableStore` is a folder with three parts::
 
     <root>/snapshots/<seq>-<id>/   one Parquet snapshot per committed run
+    <root>/versions/<seq>-<id>/    the tables of several runs committed together
     <root>/ledger/seq=<seq>/       the ledger rows written by that commit
 
 A commit writes the new snapshot first and its ledger rows second.  Readers
@@ -43,7 +44,11 @@ LEDGER_SCHEMA = StructType([
 ])
 
 
-_LEDGER_READ_SCHEMA = StructType(LEDGER_SCHEMA.fields + [StructField("seq", LongType(), True)])
+# Number of the run where one commit records several; the others go by the commit's.
+_RUN_SEQ = StructField("run_seq", LongType(), True)
+_LEDGER_READ_SCHEMA = StructType(LEDGER_SCHEMA.fields + [_RUN_SEQ, StructField("seq", LongType(), True)])
+# The first and last run whose table holds a version of a row.
+FROM_SEQ, UNTIL_SEQ = "from_seq", "until_seq"
 
 
 class TableStore:
@@ -62,6 +67,10 @@ class TableStore:
     def snapshots_dir(self) -> str:
         return f"{self.root}/snapshots"
 
+    @property
+    def versions_dir(self) -> str:
+        return f"{self.root}/versions"
+
     def ledger(self) -> DataFrame | None:
         """All committed ledger rows with their ``seq``, or None if none yet."""
         if not self._exists(self.ledger_dir):
@@ -71,7 +80,7 @@ class TableStore:
         except AnalysisException:
             return None
         return df.select(*[F.col(f.name).cast(f.dataType) for f in LEDGER_SCHEMA.fields],
-                         F.col("seq").cast("long"))
+                         F.coalesce("run_seq", "seq").cast("long").alias("seq"))
 
     def _exists(self, path: str) -> bool:
         jvm = self.spark.sparkContext._jvm
@@ -117,7 +126,8 @@ class TableStore:
         return any(r["batch_id"] == batch_id for r in self._entries())
 
     def _write_ledger(self, seq: int, rows: DataFrame) -> None:
-        rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in LEDGER_SCHEMA.fields])
+        fields = LEDGER_SCHEMA.fields + ([_RUN_SEQ] if _RUN_SEQ.name in rows.columns else [])
+        rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in fields])
         rows.coalesce(1).write.mode("errorifexists").parquet(f"{self.ledger_dir}/seq={seq:010d}")
         self._cache = None
 
@@ -176,6 +186,26 @@ class TableStore:
         self._write_ledger(seq, self.spark.createDataFrame(rows, LEDGER_SCHEMA))
         return path
 
+    def commit_runs(self, versions: DataFrame, job: str, files: list[tuple[str, int]],
+                    run_date: _dt.date | None = None) -> None:
+        """Commit a run for each file, all of them together.
+
+        ``files`` holds the batch id and modification time of each, oldest
+        first; the runs are numbered from :meth:`next_seq` on.  ``versions``
+        has the table's columns and ``from_seq`` and ``until_seq``, so a row
+        that runs leave alone is written once and not for each of them.  The
+        last run's table is a snapshot like any other.
+        """
+        first = self.next_seq()
+        last = first + len(files) - 1
+        path = f"{self.versions_dir}/{first:010d}-{uuid.uuid4().hex[:12]}"
+        versions.write.mode("errorifexists").parquet(path)
+        newest = self.spark.read.schema(versions.schema).parquet(path).where(F.col(UNTIL_SEQ) == last)
+        snapshot = self._write_snapshot(last, newest.drop(FROM_SEQ, UNTIL_SEQ))
+        rows = [(job, run_date, _opt_int(mtime), 1, None, None, batch_id, snapshot if seq == last else path, seq)
+                for seq, (batch_id, mtime) in enumerate(files, first)]
+        self._write_ledger(last, self.spark.createDataFrame(rows, StructType(LEDGER_SCHEMA.fields + [_RUN_SEQ])))
+
     def unfinished(self) -> list[str]:
         """Snapshots written by a run that stopped before its ledger row.
 

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 import pandas as pd
+from pyspark.sql import functions as F
 
+from idweave.functions.columns import SLOT_CODES
 from idweave.plans import crosswalk_job, history, identity
 from idweave.queries import identity as identity_queries
 from idweave.session import new_work_folder
@@ -93,3 +97,37 @@ def test_slot_history_of_file_by_file_runs(spark, sf001):
         T.read_table(spark, sf001, T.INSTITUTIONS),
         T.read_table(spark, sf001, T.LANDING_FILES)) == 0
 
+
+# Made-up link-log rows of four files: a new person, a value set twice, a file without news of
+# P2, one local id shared by two persons within a file, and a row without a person.
+FILE_LINKS = [("f1", "P1", "11"), ("f1", "P5", "55"), ("f2", "P2", "22"), ("f2", None, "99"),
+              ("f3", "P1", "11"), ("f3", "P5", "56"), ("f3", "P2", "77"), ("f3", "P3", "77"), ("f4", "P5", None)]
+
+
+def test_runs_committed_together_equal_merges_one_by_one(spark):
+    links = spark.createDataFrame(
+        [(f, p, 6061, v, "A", "I") for f, p, v in FILE_LINKS],
+        f"source_file string, {KEY} string, {identity.SOURCE} int, {identity.LOCAL_ID} string, "
+        "ActiveMergedIdentifierCode string, OpCode string").withColumn(
+        identity.VERSION_TIME, F.lit("2023-01-01").cast("timestamp"))
+    institutions = spark.createDataFrame([(6061, dict(SLOT_CODES)["participant_id"])],
+                                         "MVIInstitutionSID int, InstitutionCode string")
+    manifest = spark.createDataFrame([(f, crosswalk_job.LINK_FOLDER, 1000 * i) for i, f in enumerate(
+        ["f1", "f2", "f3", "f4"], 1)], "path string, folder string, modificationTime long")
+    # P2 stands in two equal rows.
+    table = spark.createDataFrame(_rows(("P1", "1", "e1", None), ("P2", "2", None, "v2"), ("P2", "2", None, "v2"),
+                                        ("P4", "4", None, None), (None, "9", None, None)), CROSSWALK_SCHEMA)
+    store = TableStore(spark, new_work_folder(spark, "history-test"))
+    store.adopt(None, snapshot=table)
+    assert crosswalk_job.apply_file_by_file(store, links, institutions, manifest) == 4
+    snaps = [(0, "adopted", [r.asDict() for r in table.collect()])]
+    for seq, path in enumerate(["f1", "f2", "f3", "f4"], 1):
+        table = identity.crosswalk_apply_batch(table, links.where(F.col("source_file") == path), institutions)
+        table = spark.createDataFrame(table.collect(), CROSSWALK_SCHEMA)
+        snaps.append((seq, crosswalk_job.file_batch_id(path, 1000 * seq), [r.asDict() for r in table.collect()]))
+    got = history.slot_history(store, CROSSWALK_SCHEMA, KEY, SLOTS, job=crosswalk_job.JOB)
+    assert _got(got) == _islands(snaps)
+    assert sorted(map(str, store.current(CROSSWALK_SCHEMA).collect())) == sorted(map(str, table.collect()))
+    assert len(os.listdir(store.snapshots_dir.removeprefix("file:"))) == 2
+    assert store.watermark(crosswalk_job.JOB) == 4000 and store.next_seq() == 5
+    assert crosswalk_job.apply_file_by_file(store, links, institutions, manifest) == 0

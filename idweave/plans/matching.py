@@ -10,6 +10,10 @@ names the spool holds for the candidate's participant.  Identifiers seldom
 lead to a wrong person, so for training each row also gets the person of
 another row.  A logistic regression (Spark ML) trained on the labelled rows
 scores every candidate, and each row keeps its best-scoring candidate.
+
+The candidates are written once and then read for training, for the held-out
+rows and for linking.  Rows, persons and spool grow together, so their joins
+shuffle both sides: none is gathered by the driver to be broadcast.
 """
 
 from __future__ import annotations
@@ -22,6 +26,7 @@ from pyspark.sql import functions as F
 
 from idweave.functions.columns import int_id
 from idweave.operators.versions import keep_greatest
+from idweave.session import new_work_folder
 
 FEATURES = ["icn_agrees", "edi_pi_agrees", "edipi_agrees", "ids_agreeing",
             "last_name_similarity", "first_name_similarity", "has_spool_profile"]
@@ -59,26 +64,28 @@ def candidates(flags: DataFrame, crosswalk: DataFrame, spool: DataFrame,
                with_wrong: bool = False) -> DataFrame:
     """(row, candidate person) pairs with agreement features and a label.
 
-    ``with_wrong`` adds persons that no identifier of the row leads to.
+    ``with_wrong`` adds persons that no identifier of the row leads to;
+    ``is_wrong`` marks them.
     """
     rows = (flags.withColumn("row_key", _row_key(flags))
             .groupBy("row_key").agg(*[F.first(c, ignorenulls=False).alias(c) for c in flags.columns],
-                                   F.count(F.lit(1)).alias("row_copies")))
+                                   F.count(F.lit(1)).alias("row_copies"))).hint("merge")
     xw = crosswalk.where(F.col("MVIPersonICN").isNotNull()).select(
         F.col("MVIPersonICN").alias("cand_person"), F.col("edipi").alias("cand_edipi"),
         F.col("participant_id").alias("cand_participant_id"),
-        int_id("participant_id").alias("cand_participant"))
+        int_id("participant_id").alias("cand_participant")).hint("merge")
     keys = rows.select("row_key", "ICN", "EDI_PI", "EDIPI")
     pairs = (keys.join(xw, keys["ICN"] == xw["cand_person"]).select("row_key", "cand_person")
              .unionByName(keys.join(xw, keys["EDI_PI"] == xw["cand_edipi"])
                           .select("row_key", "cand_person"))
              .unionByName(keys.join(xw, keys["EDIPI"] == xw["cand_edipi"])
                           .select("row_key", "cand_person"))
-             .distinct())
+             .distinct().withColumn("is_wrong", F.lit(False)))
     if with_wrong:
-        pairs = pairs.unionByName(_persons_of_others(pairs)).distinct()
+        others = _persons_of_others(pairs).withColumn("is_wrong", F.lit(True))
+        pairs = pairs.unionByName(others).groupBy("row_key", "cand_person").agg(F.min("is_wrong").alias("is_wrong"))
     profile = (spool.where(F.col("PTCPNT_ID").isNotNull()).groupBy("PTCPNT_ID")
-               .agg(F.max("LAST_NM").alias("spool_last"), F.max("FIRST_NM").alias("spool_first")))
+               .agg(F.max("LAST_NM").alias("spool_last"), F.max("FIRST_NM").alias("spool_first"))).hint("merge")
     cand = (pairs.join(rows, "row_key").join(xw, "cand_person")
             .join(profile, F.col("cand_participant") == profile["PTCPNT_ID"], "left"))
     icn = _agree(F.col("ICN"), F.col("cand_person"))
@@ -87,7 +94,7 @@ def candidates(flags: DataFrame, crosswalk: DataFrame, spool: DataFrame,
     own = int_id("PARTICIPANT_ID")
     return cand.select(
         "row_key", "row_copies", "EDI_PI", "SSN_NBR", "PARTICIPANT_ID", "cand_person",
-        "cand_participant_id",
+        "cand_participant_id", "is_wrong",
         icn.alias("icn_agrees"), edi_pi.alias("edi_pi_agrees"), edipi.alias("edipi_agrees"),
         (icn + edi_pi + edipi).alias("ids_agreeing"),
         _similarity(F.col("LAST_NM"), F.col("spool_last")).alias("last_name_similarity"),
@@ -151,20 +158,23 @@ def identity_match(flags: DataFrame, crosswalk: DataFrame, spool: DataFrame,
     SSN_NBR, PARTICIPANT_ID, MVIPersonICN, matched_participant_id, match_probability
     (NULL person when no candidate exists).
     """
-    cands = candidates(flags, crosswalk, spool)
-    labelled = labelled_rows(flags, crosswalk)
+    spark = flags.sparkSession
+    folder = new_work_folder(spark, "match-candidates")
+    candidates(flags, crosswalk, spool, with_wrong=True).write.parquet(folder)
+    compared = spark.read.parquet(folder)
+    cands = compared.where("NOT is_wrong")
+    labelled = labelled_rows(flags, crosswalk).checkpoint()
     held, kept = labelled.randomSplit([holdout, 1 - holdout], seed)
-    train = (candidates(flags, crosswalk, spool, with_wrong=True)
-             .join(kept, "row_key", "left_semi").where(F.col("label").isNotNull()))
+    train = compared.join(kept.hint("merge"), "row_key", "left_semi").where(F.col("label").isNotNull())
     weights = fit(train)
-    held_best = best_matches(weights, cands.join(held, "row_key", "left_semi"))
+    held_best = best_matches(weights, cands.join(held.hint("merge"), "row_key", "left_semi"))
     judged = held_best.groupBy("row_key").agg(F.avg("label").alias("label"))
     evaluation = (held.join(judged, "row_key", "left")
                   .agg(F.avg(F.coalesce("label", F.lit(0.0))).alias("acc")).first())
     accuracy = evaluation["acc"] if evaluation else None
     keys = flags.withColumn("row_key", _row_key(flags))
-    targets = keys.join(labelled, "row_key", "left_anti")
-    best = best_matches(weights, cands.join(targets.select("row_key").distinct(), "row_key",
+    targets = keys.join(labelled.hint("merge"), "row_key", "left_anti")
+    best = best_matches(weights, cands.join(targets.select("row_key").distinct().hint("merge"), "row_key",
                                             "left_semi"))
     # Candidates tied at the top: the least person id is kept.
     chosen = best.groupBy("row_key").agg(F.min(F.struct(

@@ -35,3 +35,10 @@ def test_model_tells_matches_from_other_persons(spark, sf001):
     assert mean[0.0] < 0.2 and mean[1.0] > 0.8
     with pytest.raises(ValueError):
         fit(known.where("label = 1"))
+
+
+def test_candidates_are_joined_without_a_broadcast(spark, sf0001):
+    """Rows, persons and spool grow together, so the driver must not gather any of them."""
+    found = candidates(*[T.read_table(spark, sf0001, t) for t in (T.RATING_FLAGS, T.CROSSWALK, T.RATING_UPDATES)],
+                       with_wrong=True)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()

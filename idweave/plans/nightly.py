@@ -24,7 +24,7 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from idweave.functions.columns import CROSSWALK_SOURCES
 from idweave.operators.joins import broadcast_if_small
-from idweave.operators.merge import conflicting_keys, upsert
+from idweave.operators.merge import upsert_or_hold
 from idweave.plans import caregiver, crosswalk_job, identity, owners, rating
 from idweave.plans.audit import combined_status
 from idweave.plans.quality import check_source_dimension
@@ -40,13 +40,6 @@ _RUN = ("job string, run_date date, modification_time long, number_of_files long
         "deduped_upsert_rows long, batch_id string")
 
 
-def upsert_or_hold(target: DataFrame, source: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """(table, held): the upserted table, and the source rows of keys that would have made it fail."""
-    keys = broadcast_if_small(conflicting_keys(target, source, key).select(key))
-    return (upsert(target, source.join(keys, key, "left_anti").select(*source.columns), key, check=False),
-            source.join(keys, key, "left_semi").select(*source.columns))
-
-
 def changed_records(before: DataFrame, after: DataFrame, held: DataFrame) -> DataFrame:
     """Records of the feed that are new, differ from before, or whose EDIPI is in ``held``."""
     values = [c for c in after.columns if c != "EDIPI"]

@@ -27,7 +27,7 @@ NAMES = [n for n in sql_names() if query_function(n) is not None]
 # and must stop with a merge conflict instead of writing.
 CONFLICTS_ON_ODD = {
     "caregiver_status_incremental_upsert", "caregiver_status_first_run",
-    "caregiver_status_resume_after_stop", "caregiver_run_ledger",
+    "caregiver_status_resume_after_stop",
     "rating_staging_update", "rating_staging_drift", "caregiver_staging_drift",
 }
 

@@ -6,13 +6,15 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from idweave.operators.merge import MergeConflictError
 from idweave.plans import caregiver, crosswalk_job
 from idweave.queries import caregiver as cq
 from idweave.queries import identity as iq
 from idweave.session import new_work_folder
 from idweave.sources import tables as T
-from idweave.sources.schemas import CROSSWALK_SCHEMA
+from idweave.sources.schemas import CAREGIVER_STAGING_SCHEMA, CROSSWALK_SCHEMA
 from idweave.sources.store import RunInterrupted, TableStore
 
 RUN = dt.date(2024, 2, 1)
@@ -83,3 +85,24 @@ def test_caregiver_no_new_files_is_a_no_op(spark, sf0001):
 def test_work_folders_are_fresh(spark):
     a, b = new_work_folder(spark, "x"), new_work_folder(spark, "x")
     assert a != b and not os.path.exists(a)
+
+
+def test_conflicting_edipis_are_held_back_or_stop_the_run(spark, sf0001):
+    store = cq.adopted_caregiver_store(spark, sf0001)
+    events = T.read_table(spark, sf0001, T.CAREGIVER_EVENTS)
+    manifest = T.read_table(spark, sf0001, T.LANDING_FILES)
+    source = cq.caregiver_upsert_source(spark, sf0001).where("EDIPI IS NOT NULL")
+    stored = store.current(CAREGIVER_STAGING_SCHEMA)
+    edipi, first = source.join(stored.select("EDIPI"), "EDIPI", "left_semi").orderBy("EDIPI").select("EDIPI", "ICN").first()
+    second = source.where(F.col("EDIPI") != edipi).orderBy("EDIPI").first()["ICN"]
+    # Made up for the test: a second caregiver with new events owns this stored EDIPI too.
+    owners = cq._owners(spark, sf0001).where(F.col("EDIPI") != edipi).select("EDIPI", "MVIPersonICN").unionByName(
+        spark.createDataFrame([(edipi, first), (edipi, second)], "EDIPI string, MVIPersonICN string"))
+    with pytest.raises(MergeConflictError, match=edipi):
+        caregiver.run_caregiver(store, events, owners, manifest, cq.AS_OF, RUN)
+    assert caregiver.caregiver_ledger(store).where(F.col("run_date") == RUN).count() == 0
+    assert caregiver.run_caregiver(store, events, owners, manifest, cq.AS_OF, RUN, hold_conflicts=True) == "upserted"
+    assert caregiver.caregiver_ledger(store).where(F.col("run_date") == RUN).count() == 1
+    same = F.col("EDIPI") == edipi
+    table = store.current(CAREGIVER_STAGING_SCHEMA)
+    assert rows(table.where(same)) == rows(stored.where(same)) and rows(table) != rows(stored)

@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from idweave.plans.trait_links import MAX_PERSONS, TRAITS, link_by_traits, link_quality
+from idweave.plans import trait_links
+from idweave.plans.trait_links import MAX_PERSONS, TRAITS, blocking_keys, link_by_traits, link_quality
 
 SCHEMA = ", ".join(f"{t} string" for t in TRAITS)
 SYLLABLES = ["ba", "do", "fe", "gri", "hul", "jo", "kan", "lem", "mi", "nor", "pu", "ras", "sti", "tov", "wy"]
@@ -88,6 +90,34 @@ def test_missing_common_and_repeated_values(spark, persons):
     assert got["twin"]["linked_person"] == "p9998" and got["twin"]["link_probability"] <= 0.5
 
 
+def test_candidates_are_counted_once_and_not_kept_as_pairs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(trait_links, "new_work_folder", lambda spark, label: str(tmp_path / label))
+    rng = random.Random(5)
+
+    def record():
+        number = str(rng.choice([1000, 2000]) * 10**4 + rng.randrange(300))
+        return (rng.choice(["Bado", "Baduk", "Lemi", "Norpu", None]), rng.choice("AAAAABCD") + rng.choice("ABCDEFGH"),
+                rng.choice(["Jo", "Mi", None]), number, rng.choice([number, number[::-1], None]))
+    known = [(f"p{i:04}", *record()) for i in range(500)]
+    known += [(person, *record()) for person, *_ in known[:60] for _ in range(2)]
+    records = spark.createDataFrame(known, f"MVIPersonICN string, {SCHEMA}")
+    rows = spark.createDataFrame([(i, *record()) for i in range(200)], f"id int, {SCHEMA}")
+    found = {r["id"]: r["n_candidates"] for r in link_by_traits(rows, records).collect()}
+
+    def keyed(frame, name):
+        texts = F.struct(*[F.lower(t).alias(t) for t in TRAITS])
+        return frame.select(name, F.explode(blocking_keys(texts)).alias("key")).distinct()
+    theirs = keyed(records, "MVIPersonICN")
+    rare = theirs.groupBy("key").count().where(F.col("count") <= MAX_PERSONS)
+    pairs = keyed(rows, "id").join(theirs.join(rare, "key"), "key").select("id", "MVIPersonICN").distinct()
+    expected = {r["id"]: r["count"] for r in pairs.groupBy("id").count().collect()}
+    assert theirs.join(rare, "key", "left_anti").count() > 0
+    assert found == {i: expected.get(i, 0) for i in range(200)}
+    kept = spark.read.parquet(str(tmp_path / "trait-pairs"))
+    assert kept.count() < sum(found.values())
+    assert kept.groupBy("row", "several", *trait_links.FIELDS).count().where("count > 1").count() == 0
+
+
 def test_empty_tables(spark, persons):
     records = records_of(spark, persons)
     rows = records.drop("MVIPersonICN")
